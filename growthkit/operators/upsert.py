@@ -24,8 +24,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str, columns: list[str] | None = None
 ) -> DataFrame:
-    """Read a partitioned table with its declared schema (partition types kept)."""
+    """Read a partitioned table with its declared schema (partition types kept).
+
+    ``schema`` is a StructType or a DDL string and must include the partition
+    column; ``columns`` gives the output order.
+    """
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*(columns or schema.fieldNames()))
+    return df.select(*(columns or df.columns))
