@@ -147,15 +147,12 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.median(F.col(col).cast("double")).alias("median"))
 
 
-def _pearson(a: str, b: str) -> tuple[Column, Column]:
-    x, y = F.col(a).cast("double"), F.col(b).cast("double")
-    n = F.regr_count(y, x)
-    sxx = F.regr_sxx(y, x)
-    syy = F.regr_syy(y, x)
-    sxy = F.regr_sxy(y, x)
-    ok = (n >= 2) & (sxx > 0) & (syy > 0)
-    r = F.when(ok, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
-    return r, n
+def _sql_name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _sql_text(c: str) -> str:
+    return "'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -163,32 +160,47 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Each pair uses the rows where both values are present (NaN counts as
     missing); r is NULL with fewer than two such rows or a constant side.
-    Every pair is computed in a single aggregation pass from centred sums
-    (``regr_sxx``, ``regr_syy``, ``regr_sxy``), which are numerically stable and
-    merge across tasks.  The pair count grows with the square of the column
-    count, so pass the columns of interest.
+    Every row is restacked into one ``(col_a, col_b, x, y)`` row per unordered
+    pair and grouped by pair, so each group carries only four aggregates
+    (``regr_count``, ``regr_sxx``, ``regr_syy``, ``regr_sxy``).  Those centred
+    sums are numerically stable, combine on the map side and leave one small
+    row per pair and task for the shuffle.  The pair count grows with the
+    square of the column count, so pass the columns of interest.
     """
     cols = list(cols)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     clean = df.select(
         *[
             F.when(_finite(F.col(c).cast("double")), F.col(c).cast("double")).alias(c)
             for c in cols
         ]
     )
-    aggs = []
-    names = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            r, _ = _pearson(a, b)
-            names.append((a, b))
-            aggs.append(r.alias(f"r{len(aggs)}"))
-    row = clean.agg(*aggs)
-    cells = []
-    for idx, (a, b) in enumerate(names):
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"r{idx}").alias("r")))
-        if a != b:
-            cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"r{idx}").alias("r")))
-    return row.select(F.inline(F.array(*cells)))
+    cells = ", ".join(f"{_sql_text(a)}, {_sql_text(b)}, {_sql_name(a)}, {_sql_name(b)}" for a, b in pairs)
+    long = clean.selectExpr(f"stack({len(pairs)}, {cells}) AS (col_a, col_b, x, y)")
+    x, y = F.col("x"), F.col("y")
+    moments = long.groupBy("col_a", "col_b").agg(
+        F.regr_count(y, x).alias("n"),
+        F.regr_sxx(y, x).alias("sxx"),
+        F.regr_syy(y, x).alias("syy"),
+        F.regr_sxy(y, x).alias("sxy"),
+    )
+    names = ", ".join(f"{_sql_text(a)}, {_sql_text(b)}" for a, b in pairs)
+    grid = df.sparkSession.range(1).selectExpr(f"stack({len(pairs)}, {names}) AS (col_a, col_b)")
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(
+        ok,
+        F.when(F.col("col_a") == F.col("col_b"), F.lit(1.0)).otherwise(
+            F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))
+        ),
+    )
+    # The pair table has one row per pair of ``cols``: its size is fixed by
+    # the column list, never by the data, so it is broadcast.
+    upper = grid.join(F.broadcast(moments), ["col_a", "col_b"], "left").select("col_a", "col_b", r.alias("r"))
+    return upper.selectExpr(
+        "inline(CASE WHEN col_a = col_b THEN array(named_struct('col_a', col_a, 'col_b', col_b, 'r', r)) "
+        "ELSE array(named_struct('col_a', col_a, 'col_b', col_b, 'r', r), "
+        "named_struct('col_a', col_b, 'col_b', col_a, 'r', r)) END)"
+    )
 
 
 def correlation_extremes(matrix: DataFrame) -> DataFrame:

@@ -124,6 +124,24 @@ def test_correlation_example_and_symmetry(spark):
     assert m[("a", "a")] == 1.0 and m[("c", "c")] is None and m[("a", "c")] is None
 
 
+def test_correlation_matches_numpy_with_odd_names_and_nan(spark):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=300)
+    y = 0.5 * x + rng.normal(size=300)
+    rows = [(float(a), float(b)) for a, b in zip(x, y)] + [(float("nan"), 1.0), (None, 2.0)]
+    df = spark.createDataFrame(rows, "`total spend` double, `it's` double")
+    m = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(df, ["total spend", "it's"]).collect()}
+    assert len(m) == 4
+    assert abs(m[("total spend", "it's")] - np.corrcoef(x, y)[0, 1]) < 1e-12
+    assert m[("it's", "total spend")] == m[("total spend", "it's")]
+
+
+def test_correlation_of_empty_table_keeps_every_pair(spark):
+    df = spark.createDataFrame([], "a double, b double")
+    got = sorted((r.col_a, r.col_b, r.r) for r in stats.correlation_matrix(df, ["a", "b"]).collect())
+    assert got == [("a", "a", None), ("a", "b", None), ("b", "a", None), ("b", "b", None)]
+
+
 def test_linear_fit_matches_numpy(spark):
     rng = np.random.default_rng(1)
     x = rng.uniform(1, 100, 200)
