@@ -2,8 +2,8 @@
 
 Each chart of an exploratory notebook becomes the table it would draw, built
 with aggregates that combine partially on the map side.  Global bounds (such
-as a histogram's range) are one-row aggregates joined back with a broadcast,
-which is safe because their size does not grow with the data.
+as a histogram's range) are scalar subqueries, computed once and used by
+every task without a join.
 """
 
 from __future__ import annotations
@@ -34,20 +34,17 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
         raise ValueError("bins must be at least 1")
     x = F.col(value).cast("double")
     vals = df.select(x.alias("x")).where(_finite(F.col("x")))
-    raw = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx")).where(F.col("mn").isNotNull())
-    bounds = raw.select(
-        F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo"),
-        F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi"),
-    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
+    mn = vals.select(F.min("x")).scalar()
+    mx = vals.select(F.max("x")).scalar()
+    lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
+    hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
+    nb = F.lit(float(bins))
 
     def edge(i: Column) -> Column:
-        return F.when(i == bins, F.col("hi")).otherwise(F.col("lo") + i.cast("double") * F.col("w"))
+        return F.when(i == bins, hi).otherwise(lo + i.cast("double") * ((hi - lo) / nb))
 
-    est = F.least(
-        F.floor((F.col("x") - F.col("lo")) * (F.lit(float(bins)) / (F.col("hi") - F.col("lo")))),
-        F.lit(bins - 1),
-    ).cast("int")
-    placed = vals.crossJoin(F.broadcast(bounds)).withColumn("b", est)
+    est = F.least(F.floor((F.col("x") - lo) * (nb / (hi - lo))), F.lit(bins - 1)).cast("int")
+    placed = vals.withColumn("b", est)
     placed = placed.withColumn("b", F.when(F.col("x") < edge(F.col("b")), F.col("b") - 1).otherwise(F.col("b")))
     placed = placed.withColumn(
         "b",
@@ -59,12 +56,11 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     spark = df.sparkSession
     grid = (
         spark.range(bins)
-        .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(bounds))
+        .where(mn.isNotNull())
         .select(
-            "bin",
-            edge(F.col("bin")).alias("lower"),
-            edge(F.col("bin") + 1).alias("upper"),
+            F.col("id").cast("int").alias("bin"),
+            edge(F.col("id")).alias("lower"),
+            edge(F.col("id") + 1).alias("upper"),
         )
     )
     return (

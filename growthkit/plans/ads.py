@@ -224,7 +224,7 @@ def channel_performance_upsert_job(spark: SparkSession, base_dir: str) -> DataFr
     mid = days.agg(F.min("ad_date").alias("lo"), F.max("ad_date").alias("hi")).select(
         F.date_add(F.col("lo"), (F.datediff(F.col("hi"), F.col("lo")) / 2).cast("int")).alias("mid")
     )
-    first_wave = days.crossJoin(F.broadcast(mid)).where(F.col("ad_date") < F.col("mid")).select("ad_date")
+    first_wave = days.where(F.col("ad_date") < mid.scalar())
     upsert_channel_performance(fb, google, path, first_wave)
     upsert_channel_performance(fb, google, path, days)
     return read_partitioned(spark, path, PERFORMANCE_SCHEMA, PERFORMANCE_COLUMNS)

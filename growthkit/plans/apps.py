@@ -100,27 +100,21 @@ def weekly_rating(accepted_rows: DataFrame) -> DataFrame:
 
 
 def audit(applications: DataFrame, cleaned: DataFrame, scored: DataFrame) -> DataFrame:
-    """The job's data checks as one row (three one-row aggregates side by side)."""
-    a = applications.agg(F.count(F.lit(1)).alias("rows_in"))
-    c = cleaned.agg(
-        F.count(F.lit(1)).alias("rows_kept"),
-        F.count_if(F.col("external_rating").isNull()).alias("rating_nulls"),
-        F.count_if(F.col("education_level").isNull()).alias("education_nulls"),
-    )
-    s = scored.agg(
-        F.min("rating").alias("min_rating"),
-        F.max("rating").alias("max_rating"),
-        F.count_if(F.col("rating") > 0).alias("accepted"),
-    )
-    return a.crossJoin(c).crossJoin(s).select(
+    """The job's data checks as one row.
+
+    The input row count is a one-row aggregate; the checks on the cleaned and
+    scored tables are scalar subqueries, which Spark merges per table.
+    """
+    kept = cleaned.select(F.count(F.lit(1))).scalar()
+    return applications.agg(F.count(F.lit(1)).alias("rows_in")).select(
         "rows_in",
-        (F.col("rows_in") - F.col("rows_kept")).alias("duplicates_removed"),
-        "rows_kept",
-        "rating_nulls",
-        "education_nulls",
-        "min_rating",
-        "max_rating",
-        "accepted",
+        (F.col("rows_in") - kept).alias("duplicates_removed"),
+        kept.alias("rows_kept"),
+        cleaned.select(F.count_if(F.col("external_rating").isNull())).scalar().alias("rating_nulls"),
+        cleaned.select(F.count_if(F.col("education_level").isNull())).scalar().alias("education_nulls"),
+        scored.select(F.min("rating")).scalar().alias("min_rating"),
+        scored.select(F.max("rating")).scalar().alias("max_rating"),
+        scored.select(F.count_if(F.col("rating") > 0)).scalar().alias("accepted"),
     )
 
 

@@ -55,12 +55,13 @@ def capped_category(rel: DataFrame, col: str = "relatives", cap: int = RELATIVES
 def median_impute(passengers: DataFrame, col: str = "age") -> DataFrame:
     """Fill missing values of ``col`` with its exact interpolated median.
 
-    The median is a one-row aggregate joined back with a broadcast.
+    The median is a scalar subquery: Spark computes it once and uses the
+    value in every task, with no join.
     """
-    med = passengers.agg(F.median(F.col(col).cast("double")).alias("_median"))
-    return passengers.crossJoin(F.broadcast(med)).select(
+    med = passengers.select(F.median(F.col(col).cast("double"))).scalar()
+    return passengers.select(
         "row_id",
-        F.coalesce(F.col(col).cast("double"), F.col("_median")).alias("age_filled"),
+        F.coalesce(F.col(col).cast("double"), med).alias("age_filled"),
         F.col(col).isNull().alias("was_missing"),
     )
 

@@ -94,6 +94,12 @@ def test_histogram_edges_match_numpy(spark):
     assert [(r.lower, r.upper, r.frequency) for r in rows] == [(1.5, 2.0, 0), (2.0, 2.5, 2)]
 
 
+def test_histogram_without_values_has_no_bins(spark):
+    df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
+    assert stats.histogram(df, "x", 4).collect() == []
+    assert stats.histogram(df.where("false"), "x", 4).collect() == []
+
+
 def test_box_stats_example(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)] + [("a", None)], "g string, v double")
     r = stats.box_stats(df, "v", "g").first()
