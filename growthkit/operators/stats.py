@@ -34,17 +34,28 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
         raise ValueError("bins must be at least 1")
     x = F.col(value).cast("double")
     vals = df.select(x.alias("x")).where(_finite(F.col("x")))
-    mn = vals.select(F.min("x")).scalar()
-    mx = vals.select(F.max("x")).scalar()
-    lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
-    hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
-    nb = F.lit(float(bins))
+    mn, mx = F.col("mn"), F.col("mx")
+    # One struct-valued scalar subquery holds both bounds, so every reference
+    # below reuses the same single aggregate.
+    b = vals.agg(F.min("x").alias("mn"), F.max("x").alias("mx")).select(
+        F.struct(
+            F.when(mn == mx, mn - 0.5).otherwise(mn).alias("lo"),
+            F.when(mn == mx, mx + 0.5).otherwise(mx).alias("hi"),
+        )
+    ).scalar()
+    bounds = {"lo": b.getField("lo"), "hi": b.getField("hi")}
+
+    def with_width(df_: DataFrame) -> DataFrame:
+        return df_.withColumns(bounds).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
 
     def edge(i: Column) -> Column:
-        return F.when(i == bins, hi).otherwise(lo + i.cast("double") * ((hi - lo) / nb))
+        return F.when(i == bins, F.col("hi")).otherwise(F.col("lo") + i.cast("double") * F.col("w"))
 
-    est = F.least(F.floor((F.col("x") - lo) * (nb / (hi - lo))), F.lit(bins - 1)).cast("int")
-    placed = vals.withColumn("b", est)
+    est = F.least(
+        F.floor((F.col("x") - F.col("lo")) * (F.lit(float(bins)) / (F.col("hi") - F.col("lo")))),
+        F.lit(bins - 1),
+    ).cast("int")
+    placed = with_width(vals).withColumn("b", est)
     placed = placed.withColumn("b", F.when(F.col("x") < edge(F.col("b")), F.col("b") - 1).otherwise(F.col("b")))
     placed = placed.withColumn(
         "b",
@@ -55,8 +66,8 @@ def histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
     counts = placed.groupBy("b").agg(F.count(F.lit(1)).alias("frequency"))
     spark = df.sparkSession
     grid = (
-        spark.range(bins)
-        .where(mn.isNotNull())
+        with_width(spark.range(bins))
+        .where(F.col("lo").isNotNull())
         .select(
             F.col("id").cast("int").alias("bin"),
             edge(F.col("id")).alias("lower"),

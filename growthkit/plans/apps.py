@@ -103,18 +103,31 @@ def audit(applications: DataFrame, cleaned: DataFrame, scored: DataFrame) -> Dat
     """The job's data checks as one row.
 
     The input row count is a one-row aggregate; the checks on the cleaned and
-    scored tables are scalar subqueries, which Spark merges per table.
+    the scored table are one struct-valued scalar subquery each.
     """
-    kept = cleaned.select(F.count(F.lit(1))).scalar()
+    c = cleaned.select(
+        F.struct(
+            F.count(F.lit(1)).alias("rows_kept"),
+            F.count_if(F.col("external_rating").isNull()).alias("rating_nulls"),
+            F.count_if(F.col("education_level").isNull()).alias("education_nulls"),
+        )
+    ).scalar()
+    s = scored.select(
+        F.struct(
+            F.min("rating").alias("min_rating"),
+            F.max("rating").alias("max_rating"),
+            F.count_if(F.col("rating") > 0).alias("accepted"),
+        )
+    ).scalar()
     return applications.agg(F.count(F.lit(1)).alias("rows_in")).select(
         "rows_in",
-        (F.col("rows_in") - kept).alias("duplicates_removed"),
-        kept.alias("rows_kept"),
-        cleaned.select(F.count_if(F.col("external_rating").isNull())).scalar().alias("rating_nulls"),
-        cleaned.select(F.count_if(F.col("education_level").isNull())).scalar().alias("education_nulls"),
-        scored.select(F.min("rating")).scalar().alias("min_rating"),
-        scored.select(F.max("rating")).scalar().alias("max_rating"),
-        scored.select(F.count_if(F.col("rating") > 0)).scalar().alias("accepted"),
+        (F.col("rows_in") - c.getField("rows_kept")).alias("duplicates_removed"),
+        c.getField("rows_kept").alias("rows_kept"),
+        c.getField("rating_nulls").alias("rating_nulls"),
+        c.getField("education_nulls").alias("education_nulls"),
+        s.getField("min_rating").alias("min_rating"),
+        s.getField("max_rating").alias("max_rating"),
+        s.getField("accepted").alias("accepted"),
     )
 
 
