@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from growthkit.plans import web
+from growthkit.sources.tables import SCHEMAS
 from growthkit.streaming import web_activity
 from tests.conftest import assert_matches_sql, data_dir, duck, rows_of_duck, rows_of_spark
 
@@ -22,6 +23,7 @@ CASES = [
     (web.session_sequence_job, web.WEB_SESSION_SEQUENCE_SQL),
     (web.session_sequence_all_job, web.WEB_SESSION_SEQUENCE_ALL_SQL),
     (web.top_session_start_job, web.WEB_TOP_SESSION_START_SQL),
+    (web.session_funnel_job, web.WEB_SESSION_FUNNEL_SQL),
 ]
 
 
@@ -83,3 +85,23 @@ def test_param_frequency_reads_only_keys(spark, sf0001):
 
     plan = web.param_frequency(read_table(spark, sf0001, "web_events"))._jdf.queryExecution().executedPlan().toString()
     assert "event_params:array<struct<key:string>>" in plan
+
+
+def _web_rows(spark, rows):
+    schema = SCHEMAS["web_events"]
+    full = [(d, ts, name, user, [("ga_session_id", (None, sid, None))] if sid is not None else [], [], [], None, None)
+            for d, ts, name, user, sid in rows]
+    return spark.createDataFrame(full, schema)
+
+
+def test_session_funnel_counts_sessions_not_events(spark):
+    long_session = [("20210101", i, "view_item", "u1", 1) for i in range(200)]
+    rows = long_session + [
+        ("20210101", 500, "purchase", "u1", 1),
+        ("20210101", 1, "add_to_cart", "u2", 1),
+        ("20210101", 2, "Purchase", "u2", 1),
+        ("20210101", 3, "purchase", "u3", None),
+        ("20210102", 1, "page_view", "u1", 7),
+    ]
+    got = [tuple(r) for r in web.session_funnel(_web_rows(spark, rows)).collect()]
+    assert got == [("20210101", 2, 1, 1, 0, 1, 100.0), ("20210102", 1, 0, 0, 0, 0, None)]
