@@ -18,7 +18,6 @@ CASES = [
     (web.events_with_category_job, web.WEB_EVENTS_WITH_CATEGORY_SQL),
     (web.daily_activity_job, web.WEB_DAILY_ACTIVITY_SQL),
     (web.daily_activity_upsert_job, web.WEB_DAILY_ACTIVITY_SQL),
-    (web_activity.daily_activity_stream_job, web.WEB_DAILY_ACTIVITY_SQL),
     (web.top_spenders_job, web.WEB_TOP_SPENDERS_SQL),
     (web.session_sequence_job, web.WEB_SESSION_SEQUENCE_SQL),
     (web.session_sequence_all_job, web.WEB_SESSION_SEQUENCE_ALL_SQL),
@@ -105,3 +104,28 @@ def test_session_funnel_counts_sessions_not_events(spark):
     ]
     got = [tuple(r) for r in web.session_funnel(_web_rows(spark, rows)).collect()]
     assert got == [("20210101", 2, 1, 1, 0, 1, 100.0), ("20210102", 1, 0, 0, 0, 0, None)]
+
+
+def test_stream_keeps_daily_activity_across_arrivals(spark, tmp_path):
+    from growthkit.sources.shards import write_web_shards
+
+    first = [("20210101", 1, "purchase", "u1", 1), ("20210101", 2, "page_view", "u1", 1),
+             ("20210102", 3, "page_view", "u2", 2)]
+    late = [("20210101", 9, "page_view", "u3", 3), ("20210102", 4, "purchase", "u2", 2),
+            ("20210103", 5, "page_view", "u1", 4)]
+    shards, table, ck = str(tmp_path / "shards"), str(tmp_path / "daily"), str(tmp_path / "ck")
+    write_web_shards(_web_rows(spark, first), shards)
+    web_activity.run_daily_activity_stream(spark, shards, table, ck)
+    write_web_shards(_web_rows(spark, late), str(tmp_path / "late"))
+    # A second arrival of files for days already seen and a new day.
+    for day in ("20210101", "20210102", "20210103"):
+        src = tmp_path / "late" / f"event_date={day}"
+        dst = tmp_path / "shards" / f"event_date={day}"
+        dst.mkdir(exist_ok=True)
+        for f in src.glob("*.parquet"):
+            (dst / f"late-{f.name}").write_bytes(f.read_bytes())
+    web_activity.run_daily_activity_stream(spark, shards, table, ck)
+    got = [tuple(r) for r in web_activity.read_streamed_daily_activity(spark, table).collect()]
+    want = [tuple(r) for r in web.daily_activity(_web_rows(spark, first + late)).collect()]
+    assert got == want
+    assert got == [("20210101", 2, 3, 1), ("20210102", 1, 2, 1), ("20210103", 1, 1, 0)]
