@@ -1,6 +1,6 @@
 """Reusable table operators built from DataFrame operations."""
 
-from growthkit.operators.ranking import first_per_key, top_k, ranked_top_k
+from growthkit.operators.ranking import first_per_key, number_in_order, top_k, ranked_top_k
 from growthkit.operators.rolling import trailing_mean
 from growthkit.operators.stats import (
     histogram,
@@ -26,6 +26,7 @@ __all__ = [
     "first_per_key",
     "top_k",
     "ranked_top_k",
+    "number_in_order",
     "trailing_mean",
     "histogram",
     "box_stats",

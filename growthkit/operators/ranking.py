@@ -69,3 +69,45 @@ def ranked_top_k(
         F.dense_rank().over(by_measure).alias("dense_rnk"),
         F.row_number().over(by_row).alias("row_num"),
     ).drop("_m")
+
+
+# Smallest 64-bit integer: the chunk of rows whose order value is NULL, so
+# that they sort before every real chunk, as NULLs sort first.
+_NULL_CHUNK = -(2**63)
+
+
+def number_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts_col: str,
+    tie_cols: Sequence[str],
+    out: str,
+    chunk_width: int,
+) -> DataFrame:
+    """Number the rows of each key 1, 2, ... by ``ts_col`` then ``tie_cols``.
+
+    A window partitioned by the key alone sorts every row of a key in one
+    task, so one key holding a large share of the rows stalls the job.
+    Here each key's rows are cut into chunks of ``chunk_width`` units of
+    ``ts_col`` (NULLs first, as one chunk).  Rows are numbered inside their
+    (key, chunk) and shifted by the row count of the key's earlier chunks.
+    The chunk counts and offsets have one row per (key, chunk) and reuse the
+    numbering's partitioning, so the rows are shuffled once.  Keys must not
+    be NULL; ``ts_col`` must be integral (epoch units).  The result equals
+    ``row_number()`` over ``partitionBy(keys).orderBy(ts_col, *tie_cols)``.
+    """
+    if chunk_width < 1:
+        raise ValueError("chunk_width must be at least 1")
+    keys = list(keys)
+    chunk = F.coalesce(F.floor(F.col(ts_col) / F.lit(chunk_width)).cast("long"), F.lit(_NULL_CHUNK))
+    part = [*keys, "_chunk"]
+    order = [F.col(ts_col).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tie_cols]]
+    local = df.withColumn("_chunk", chunk).withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order))
+    )
+    counts = local.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return local.join(offsets, part).select(
+        *df.columns, (F.col("_local") + F.col("_offset")).cast("int").alias(out)
+    )

@@ -129,3 +129,23 @@ def test_stream_keeps_daily_activity_across_arrivals(spark, tmp_path):
     want = [tuple(r) for r in web.daily_activity(_web_rows(spark, first + late)).collect()]
     assert got == want
     assert got == [("20210101", 2, 3, 1), ("20210102", 1, 2, 1), ("20210103", 1, 1, 0)]
+
+
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_chunked_numbering_equals_row_number(spark, width):
+    from pyspark.sql import Window
+
+    from growthkit.operators import number_in_order
+
+    import random
+
+    rnd = random.Random(width)
+    hot = [("hot", 1, rnd.randint(0, 500), rnd.choice("abc")) for _ in range(2000)]
+    rest = [(f"u{i % 17}", i % 3, rnd.choice([None, rnd.randint(0, 50)]), rnd.choice("ab")) for i in range(300)]
+    df = spark.createDataFrame(hot + rest, "u string, s long, ts long, name string").repartition(8)
+    got = number_in_order(df, ["u", "s"], "ts", ["name"], "n", width)
+    w = Window.partitionBy("u", "s").orderBy(F.col("ts").asc_nulls_first(), F.col("name").asc_nulls_first())
+    want = df.withColumn("n", F.row_number().over(w))
+    # Rows equal in every column may swap numbers, so compare numbers per full row value.
+    key = lambda r: (r.u, r.s, -1 if r.ts is None else r.ts, r.name, r.n)
+    assert sorted(map(key, got.collect())) == sorted(map(key, want.collect()))
