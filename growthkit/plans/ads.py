@@ -237,7 +237,7 @@ def campaign_daily_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 # ``100 * num / den`` rounded to 2 places, halves away from zero, in exact
 # integer arithmetic (num and den non-negative here).

@@ -198,7 +198,7 @@ def describe_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe(_apps(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 APPS_CLEAN_SQL = """
 SELECT row_id, applicant_id, applied_at, amount, age, industry, marital_status, location,

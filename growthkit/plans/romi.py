@@ -179,7 +179,7 @@ def linear_fit_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return value_on_spend(_report(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL stating each result
 
 ROMI_PER_ROW_SQL = f"""
 SELECT ad_date, campaign_name, total_spend, total_value, romi,
