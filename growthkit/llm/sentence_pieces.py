@@ -216,9 +216,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, check: bool
     """
     content = docs.sparkSession.sparkContext.broadcast(_model_content(model_path))
     docs = docs.drop("piece_ids", *["restored"] * check)
-    schema = docs.withColumn("piece_ids", F.lit(None).cast("array<int>"))
-    if check:
-        schema = schema.withColumn("restored", F.lit(None).cast("boolean"))
+    made = {"piece_ids": "array<int>"} | ({"restored": "boolean"} if check else {})
+    schema = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in made.items()}).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(content.value)
@@ -229,25 +228,25 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, check: bool
                 if check:
                     plain = pc.replace_substring(pc.fill_null(part["text"], ""), MARK, " ")
                     arrays.append(pc.equal(decode_ids(model, ids), plain.cast(pa.string())))
-                yield pa.RecordBatch.from_arrays(arrays, names=schema.columns)
+                yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-    return docs.mapInArrow(encode, schema.schema)
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Adds ``text``, spelled by each row's ``piece_ids`` (null: empty text), replacing any text there."""
     content = encoded.sparkSession.sparkContext.broadcast(_model_content(model_path))
     encoded = encoded.drop("text")
-    schema = encoded.withColumn("text", F.lit("").cast("string"))
+    schema = encoded.withColumn("text", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(content.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, decode_ids(model, batch["piece_ids"])], names=schema.columns
+                [*batch.columns, decode_ids(model, batch["piece_ids"])], names=schema.names
             )
 
-    return encoded.mapInArrow(decode, schema.schema)
+    return encoded.mapInArrow(decode, schema)
 
 
 def encoded_documents_job(spark: SparkSession, base_dir: str) -> DataFrame:
