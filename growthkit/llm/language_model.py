@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import Totals, grouped, to_keys, with_corpus_figures
+from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
 from growthkit.llm.words import follow, split_words
 from growthkit.sources.tables import read_table
 
@@ -67,25 +67,16 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, follow(np.concatenate([[END], tokens[:-1]]).astype(np.uint64), tokens), ends
 
 
-def _token_keys(tokens: np.ndarray) -> np.ndarray:
-    return to_keys(tokens) | np.uint64(1)
-
-
-def _pair_keys(pairs: np.ndarray) -> np.ndarray:
-    return to_keys(pairs) & ~np.uint64(1)
-
-
-def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct tokens and token pairs of a block, with their counts in its training texts."""
+def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all tokens and then of all token pairs, whether they are learned from, and where texts end."""
     tokens, pairs, ends = _tokens(table)
-    learn = np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0))
-    keys = np.concatenate([_token_keys(tokens), _pair_keys(pairs)])
-    return grouped(keys, np.concatenate([learn, learn]).astype(np.int64), np.add)
+    learn = np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0)).astype(np.int64)
+    keys = np.concatenate([to_keys(tokens) | np.uint64(1), to_keys(pairs) & ~np.uint64(1)])
+    return keys, np.concatenate([learn, learn]), ends
 
 
-def _scored(table: pa.Table, known: Totals) -> pa.Table:
-    tokens, pairs, ends = _tokens(table)
-    word, pair = known.of(_token_keys(tokens)), known.of(_pair_keys(pairs))
+def _scored(table: pa.Table, ends: np.ndarray, known: Figures) -> pa.Table:
+    word, pair = np.split(known.values, 2)
     starts = np.concatenate([[0], ends[:-1]])
     before = np.concatenate([[0], word[:-1]])
     before[starts] = word[ends - 1]  # a text begins in the state of a text's end

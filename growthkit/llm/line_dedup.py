@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import Totals, grouped, to_keys, with_corpus_figures
+from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
 from growthkit.llm.words import Words, follow, mix, split_words, text_bytes
 from growthkit.sources.tables import read_table
 
@@ -58,13 +58,13 @@ class Units:
         self.first, self.last, self.digests = first[enough], last[enough], to_keys(mix(digests[enough]))
         self.text = np.searchsorted(words.first, self.first, "right") - 1
 
-    def repeated(self, owner: Totals, ranks: np.ndarray) -> np.ndarray:
-        """Whether each unit stands in a text of smaller rank, or higher up in its own."""
+    def repeated(self, owner: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Whether each unit stands in a text that owns it (of smaller rank), or higher up in its own."""
         order = np.lexsort((self.first, self.digests, self.text))
         digests, text = self.digests[order], self.text[order]
         again = np.zeros(len(order), bool)
         again[order[1:]] = (digests[1:] == digests[:-1]) & (text[1:] == text[:-1])
-        return again | (owner.of(self.digests) < ranks[self.text])
+        return again | (owner < ranks[self.text])
 
 
 def _units(table: pa.Table, line_words: int) -> tuple[np.ndarray, np.ndarray, Words, list[Units]]:
@@ -78,24 +78,25 @@ def _units(table: pa.Table, line_words: int) -> tuple[np.ndarray, np.ndarray, Wo
 
 
 def _functions(columns: list[str], line_words: int, passage_words: int):
-    """What a block asks for (the smallest rank that has each unit) and what becomes of its texts."""
+    """What a block asks about (the smallest rank that has each unit) and what becomes of its texts."""
 
-    def ask(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    def items(table: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple]:
         ranks = table["rank"].to_numpy()
-        units = _units(table, line_words)[3]
-        digests = np.concatenate([np.empty(0, np.uint64), *(u.digests for u in units)])
-        return grouped(digests, np.concatenate([ranks[:0], *(ranks[u.text] for u in units)]), np.minimum)
+        found = _units(table, line_words)
+        digests = np.concatenate([np.empty(0, np.uint64), *(u.digests for u in found[3])])
+        return digests, np.concatenate([ranks[:0], *(ranks[u.text] for u in found[3])]), found
 
-    def use(table: pa.Table, owner: Totals) -> pa.Table:
+    def use(table: pa.Table, found: tuple, owner: Figures) -> pa.Table:
         ranks = table["rank"].to_numpy()
-        data, bounds, words, both = _units(table, line_words)
+        data, bounds, words, both = found
         lost = np.zeros(len(words.hashes) + 1, np.int64)
         if both:
             lines, pieces = both
-            gone = lines.repeated(owner, ranks)
+            of_lines, of_pieces = np.split(owner.values, [len(lines.text)])
+            gone = lines.repeated(of_lines, ranks)
             np.add.at(lost, lines.first[gone], 1)
             np.add.at(lost, lines.last[gone], -1)
-            gone = pieces.repeated(owner, ranks)
+            gone = pieces.repeated(of_pieces, ranks)
             run = np.cumsum(np.concatenate([[True], (gone[1:] != gone[:-1]) | (pieces.text[1:] != pieces.text[:-1])])) - 1
             gone &= np.bincount(run, pieces.last - pieces.first)[run] >= passage_words
             np.add.at(lost, pieces.first[gone], 1)
@@ -114,7 +115,7 @@ def _functions(columns: list[str], line_words: int, passage_words: int):
         made = {"text": text.cast(pa.string()), "removed": _spans(data, bounds, ~keep)}
         return pa.table({c: made[c] if c in made else table[c] for c in columns})
 
-    return ask, use
+    return items, use
 
 
 def _spans(data: np.ndarray, bounds: np.ndarray, gone: np.ndarray) -> pa.Array:

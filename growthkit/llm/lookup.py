@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -26,27 +27,22 @@ KEY_BITS = 56
 
 
 @dataclass
-class Totals:
-    """Corpus-wide figures of a block's sorted keys.
+class Figures:
+    """Corpus-wide figures for a block's items, in their order.
 
     ``distinct`` and ``total`` are the number of all keys of the corpus whose
     lowest bit is set and whose figure is above zero, and the sum of those.
     """
 
-    keys: np.ndarray
     values: np.ndarray
     distinct: int
     total: int
 
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        """The figure of each key, which must be one of the block's."""
-        return self.values[np.searchsorted(self.keys, keys)] if len(self.keys) else self.values
 
-
-#: Gives a block's distinct keys, sorted, with its own figure (int64) for each.
-Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-#: Gives result rows from a block and the corpus-wide figures of its keys.
-Use = Callable[[pa.Table, Totals], pa.Table]
+#: Gives the key and the block's own figure (int64) of every item, and whatever ``Use`` needs besides.
+Items = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, Any]]
+#: Gives result rows from a block, what came with its items, and their corpus-wide figures.
+Use = Callable[[pa.Table, Any, Figures], pa.Table]
 
 
 def to_keys(hashes: np.ndarray) -> np.ndarray:
@@ -67,18 +63,21 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
-def grouped(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, and the combined values of each."""
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
+def grouped(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, the combined values of each, and every item's place among them."""
     if not len(keys):
-        return keys, values
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], combine.reduceat(values, first)
+        return keys, values, np.empty(0, np.int64)
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+    first = np.flatnonzero(new)
+    where = np.empty(len(keys), np.int64)
+    where[order] = np.cumsum(new) - 1
+    return ordered[first], combine.reduceat(values[order], first), where
 
 
-def with_corpus_figures(docs: DataFrame, ask: Ask, use: Use, schema: StructType | str, least: bool = False) -> DataFrame:
-    """The rows that ``use`` makes of each block of ``docs`` and the figures of its keys.
+def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructType | str, least: bool = False) -> DataFrame:
+    """The rows that ``use`` makes of each block of ``docs`` and the figures of its items.
 
     Figures of a key from several blocks are summed, or with ``least`` the
     smallest is taken.  ``use`` also gets the column ``block``.
@@ -90,7 +89,8 @@ def with_corpus_figures(docs: DataFrame, ask: Ask, use: Use, schema: StructType
     combine = np.minimum if least else np.add
 
     def questions(table: pa.Table) -> pa.Table:
-        keys, values = ask(table)
+        keys, values, _ = items(table)
+        keys, values, _ = grouped(keys, values, combine)
         cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
         return pa.table(
@@ -104,10 +104,10 @@ def with_corpus_figures(docs: DataFrame, ask: Ask, use: Use, schema: StructType
 
     def answers(table: pa.Table) -> pa.Table:
         asked = [unpack(k.as_py()) for k in table["keys"]]
-        every = np.concatenate(asked)
-        keys, values = grouped(every, np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in table["figures"]]), combine)
+        values = np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in table["figures"]])
+        keys, values, where = grouped(np.concatenate(asked), values, combine)
         odd = values[(keys & np.uint64(1)) == 1]
-        figures = [values[np.searchsorted(keys, k)].tobytes() for k in asked]
+        figures = [f.tobytes() for f in np.split(values[where], np.cumsum([len(k) for k in asked])[:-1])]
         return pa.table(
             {
                 "span": table["span"],
@@ -121,8 +121,10 @@ def with_corpus_figures(docs: DataFrame, ask: Ask, use: Use, schema: StructType
     def results(table: pa.Table, told: pa.Table) -> pa.Table:
         told = told.sort_by("span")
         values = np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in told["figures"]])
-        keys, _ = ask(table)
-        return use(table, Totals(keys, values, sum(told["distinct"].to_pylist()), sum(told["total"].to_pylist())))
+        keys, own, more = items(table)
+        where = grouped(keys, own, combine)[2]
+        distinct, total = (sum(told[c].to_pylist()) for c in ("distinct", "total"))
+        return use(table, more, Figures(values[where], distinct, total))
 
     asked = blocks.groupBy("block").applyInArrow(questions, "span int, block int, keys binary, figures binary")
     told = asked.groupBy("span").applyInArrow(answers, "span int, block int, figures binary, distinct long, total long")

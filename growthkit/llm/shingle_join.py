@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.llm.components import components
-from growthkit.llm.lookup import Totals, to_keys, with_corpus_figures
+from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
 from growthkit.llm.storage import saved
 from growthkit.llm.words import Words, follow, mix, ngram_hashes, split_words
 from growthkit.sources.tables import read_table
@@ -66,13 +66,14 @@ def _short(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rare_first(n: int, percent: int):
-    """Functions that ask for and use the number of documents of each n-gram."""
+    """Functions that list the n-grams of a block and use the number of documents of each n-gram."""
 
-    def ask(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(to_keys(_sets(table, n)[0]), return_counts=True)
-
-    def use(table: pa.Table, known: Totals) -> pa.Table:
+    def items(table: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]:
         grams, rows = _sets(table, n)
+        return to_keys(grams), np.ones(len(grams), np.int64), (grams, rows)
+
+    def use(table: pa.Table, sets: tuple[np.ndarray, np.ndarray], documents: Figures) -> pa.Table:
+        grams, rows = sets
         size = np.bincount(rows, minlength=len(table)).astype(np.int64)
         first = np.cumsum(size) - size
         filled = np.flatnonzero(size)
@@ -94,7 +95,7 @@ def _rare_first(n: int, percent: int):
         for i, name in enumerate(SKETCH):
             columns[name] = pa.array(per_text(np.bitwise_xor, np.where(cell >> np.uint64(6) == i, bit, np.uint64(0))))
 
-        found = known.of(to_keys(grams))
+        found = documents.values
         order = np.lexsort((grams, found, rows))
         ranked, shared = grams[order], found[order] > 1
         place = np.arange(len(order)) - first[rows]
@@ -111,7 +112,7 @@ def _rare_first(n: int, percent: int):
         columns["common"] = _lists(pa.array(ranked[common].view(np.int64)), rows[common], len(table))
         return pa.table(columns)
 
-    return ask, use
+    return items, use
 
 
 def _lists(values: pa.Array, rows: np.ndarray, count: int) -> pa.Array:
@@ -151,9 +152,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> Dat
     link with nothing.  doc_id should be unique: rows that repeat one are taken
     as one node; a null doc_id stays alone with a null component_id.
     """
-    ask, use = _rare_first(n, percent)
+    items, use = _rare_first(n, percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sets = saved(with_corpus_figures(texts, ask, use, SETS), "sets")
+    sets = saved(with_corpus_figures(texts, items, use, SETS), "sets")
 
     same = ["n_shingles", "print_a", "print_b"]
     full = sets.where("n_shingles > 0 and doc_id is not null")
