@@ -31,13 +31,16 @@ def _line_starts(data: np.ndarray, words: Words) -> np.ndarray:
 
 
 def _piece_starts(words: Words) -> np.ndarray:
-    """Whether each word is the first of a piece."""
-    pairs = mix(follow(words.hashes, np.append(words.hashes[1:], np.uint64(0))))
-    padded = np.pad(pairs, REACH, constant_values=np.iinfo(np.uint64).max)
-    n = len(pairs)
-    before = np.minimum.reduce([padded[REACH - k : REACH - k + n] for k in range(1, REACH + 1)])
-    after = np.minimum.reduce([padded[REACH + k : REACH + k + n] for k in range(1, REACH + 1)])
-    return (pairs <= before) & (pairs <= after)
+    """Whether each word is the first of a piece; only words of the same text have a say in it."""
+    text = words.text_of_word()
+    following = np.where(np.diff(text, append=-1) == 0, np.append(words.hashes[1:], np.uint64(0)), np.uint64(0))
+    pairs = mix(follow(words.hashes, following))
+    least = np.ones(len(pairs), bool)
+    for k in range(1, min(REACH + 1, len(pairs))):
+        near = text[k:] == text[:-k]
+        least[k:] &= ~near | (pairs[k:] <= pairs[:-k])
+        least[:-k] &= ~near | (pairs[:-k] <= pairs[k:])
+    return least
 
 
 class Units:

@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 
 #: Bits of an n-gram key; the upper ones choose the range that sums it.
 KEY_BITS = 56
+#: Blocks for each shuffle partition; a task holds the words of one block at a time.
+BLOCKS = 2
 
 
 
@@ -83,7 +85,7 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
     smallest is taken.  ``use`` also gets the column ``block``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(parts)).cast("int")
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(parts * BLOCKS)).cast("int")
     blocks = docs.withColumn("block", block).repartition(parts, "block")
     limits = (np.arange(1, parts) * (2**KEY_BITS // parts)).astype(np.uint64)
     combine = np.minimum if least else np.add
