@@ -22,7 +22,7 @@ from growthkit.sources.tables import read_table
 VOCABULARY = 1000
 #: A word must stand in this many toxic documents to be one of them.
 MIN_DOCUMENTS = 3
-#: Labelled documents that the sentence model is fitted on; word counts use all of them.
+#: Labelled documents that the model learns from at most; their labels are broadcast.
 TRAINING_DOCUMENTS = 50_000
 #: Texts at or above this score are toxic.
 THRESHOLD = 0.3
@@ -121,8 +121,8 @@ def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return at, place[at]
 
 
-def _fit(labelled: DataFrame, vocabulary: np.ndarray, documents: int) -> tuple[np.ndarray, float]:
-    """The sentence model, fitted on the known words of a bounded number of labelled documents."""
+def _fit(labelled: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
+    """The sentence model, fitted on the known words of the labelled documents."""
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,9 +136,7 @@ def _fit(labelled: DataFrame, vocabulary: np.ndarray, documents: int) -> tuple[n
                 count = pa.array(np.bincount(text, minlength=len(part)))
                 yield pa.RecordBatch.from_arrays([part["toxic"], count, *lists], names=["toxic", "n", "s", "w"])
 
-    total = labelled.count()
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, documents / max(total, 1)))
-    rows = labelled.where(chosen).mapInArrow(examples, "toxic int, n long, s array<int>, w array<int>").toArrow()
+    rows = labelled.mapInArrow(examples, "toxic int, n long, s array<int>, w array<int>").toArrow()
     if not len(rows) or not len(vocabulary):
         return np.zeros(len(vocabulary)), -20.0
     label = rows["toxic"].to_numpy()
@@ -155,19 +153,22 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     The model learns from those texts of ``docs`` whose doc_id has a ``toxic``
     value of 0 or 1 in ``labels``; a text that several rows label counts as toxic
-    if any does.  Nothing but the text enters a score.  ``offending`` lists the
+    if any does.  Of more than ``documents`` labelled ones, about that many are
+    used, chosen by a hash of their id.  Nothing but the text enters a score.  ``offending`` lists the
     sentences with a probability of one half or more: start and end in bytes of
     the UTF-8 text, and the probability.  Null and empty texts score like texts
     without a sentence: 0.  Without any toxic example all scores are close to 0.
     All rows and other columns stay; score and offending are replaced.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = docs.select("doc_id", "text").where("text is not null").join(known, "doc_id")
+    share = int(1_000_000 * min(1, documents / max(known.count(), 1)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     vocabulary = _typical_words(labelled, VOCABULARY)
     plain = docs.drop("score", "offending")
     offending = F.lit(None).cast("array<struct<start: int, end: int, score: double>>")
     out = plain.withColumn("score", F.lit(None).cast("double")).withColumn("offending", offending).schema
-    weights, bias = _fit(labelled, vocabulary, documents)
+    weights, bias = _fit(labelled, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
