@@ -10,6 +10,7 @@ back as NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -23,6 +24,25 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
+def empty_partitions(df: DataFrame, path: str, partition_col: str, delivered: DataFrame) -> None:
+    """Empty the saved partitions that were ``delivered`` but have no row in ``df``.
+
+    ``delivered`` has one column of partition values.  Only partition values
+    pass through the Spark driver; each partition is overwritten with no rows.
+    """
+    spark = df.sparkSession
+    saved = spark.read.parquet(path)
+    value = F.col(partition_col).cast("string")
+    days = saved.select(value.alias("day")).distinct()
+    for other, how in ((delivered.toDF(partition_col), "left_semi"), (df, "left_anti")):
+        named = other.select(value.alias("other")).distinct()
+        days = days.join(named, F.col("day").eqNullSafe(F.col("other")), how)
+    nothing = saved.drop(partition_col).where("false")
+    for row in days.collect():
+        folder = "__HIVE_DEFAULT_PARTITION__" if row.day is None else row.day
+        nothing.write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: T.StructType | str, columns: list[str] | None = None
 ) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.functions.numeric import int_div, round_ratio_half_up, safe_ratio
-from growthkit.operators.upsert import read_partitioned, replace_partitions
-from growthkit.session import dataset_dir
+from growthkit.operators.upsert import read_partitioned, replace_partitions, empty_partitions
+from growthkit.session import dataset_dir, fresh_dir
 from growthkit.sources.tables import read_table
 
 FACEBOOK, GOOGLE = "Facebook", "Google"
@@ -145,12 +145,14 @@ def upsert_channel_performance(
     being delivered; each delivered day is replaced as a whole by the rows
     computed from every input row of that day, other days stay untouched, and
     a rerun leaves the same table.  A delivered day that has no input rows
-    at all keeps what was saved for it.
+    is empty afterwards.
     """
     wanted = dates.select(F.col(dates.columns[0]).alias("_d")).distinct()
     rows = _performance_rows(fb, google)
     picked = rows.join(wanted, rows["ad_date"].eqNullSafe(wanted["_d"]), "left_semi")
-    replace_partitions(_performance(picked), table_path, "ad_date")
+    fresh = _performance(picked)
+    replace_partitions(fresh, table_path, "ad_date")
+    empty_partitions(picked, table_path, "ad_date", wanted)
 
 
 def campaign_daily_report(fb: DataFrame) -> DataFrame:
@@ -232,7 +234,7 @@ def channel_performance_upsert_job(spark: SparkSession, base_dir: str) -> DataFr
 
 def campaign_daily_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build and save the daily campaign report; returns the saved rows."""
-    path = dataset_dir(spark, base_dir, "ads_campaign_daily_report")
+    path = fresh_dir(spark, base_dir, "ads_campaign_daily_report")
     campaign_daily_report(_fb(spark, base_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -276,19 +278,6 @@ SELECT *, ({_ROUND2.format(n='total_value', d='total_spend')})::DECIMAL(38,2) AS
 FROM ({_KPI_SUMS}) s
 """
 
-ADS_LEADS_BY_SOURCE_SQL = """
-SELECT ad_date, media_source, SUM(spend)::BIGINT AS total_spend, SUM(impressions)::BIGINT AS total_impressions,
-       SUM(reach)::BIGINT AS total_reach, SUM(clicks)::BIGINT AS total_clicks, SUM(leads)::BIGINT AS total_leads,
-       SUM(value)::BIGINT AS total_value
-FROM (
-  SELECT ad_date, 'Facebook' AS media_source, spend, impressions, reach, clicks, leads, value
-  FROM fb_ads_daily WHERE leads > 0
-  UNION ALL
-  SELECT ad_date, 'Google', spend, impressions, reach, clicks, leads, value FROM google_ads_daily
-) u WHERE ad_date IS NOT NULL
-GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
 ADS_CHANNEL_PERFORMANCE_SQL = """
 SELECT ad_date, media_source, campaign_name, adset_name,
        SUM(spend)::BIGINT AS total_spend, SUM(impressions)::BIGINT AS total_impressions,

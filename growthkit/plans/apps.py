@@ -17,7 +17,7 @@ from growthkit.functions.dates import week_monday
 from growthkit.functions.numeric import clamp, points
 from growthkit.operators.profile import describe, preview, schema_profile
 from growthkit.operators.ranking import first_per_key
-from growthkit.session import dataset_dir
+from growthkit.session import fresh_dir
 from growthkit.sources.tables import read_table
 
 # Fill value for a missing education level ("secondary").
@@ -177,11 +177,11 @@ def scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     apps = _apps(spark, base_dir)
     cleaned = clean(apps)
-    scored_path = dataset_dir(spark, base_dir, "apps_scored")
+    scored_path = fresh_dir(spark, base_dir, "apps_scored")
     score(enrich(cleaned, read_table(spark, base_dir, "industries"))).write.mode("overwrite").parquet(scored_path)
     scored = spark.read.parquet(scored_path)
-    audit(apps, cleaned, scored).write.mode("overwrite").parquet(dataset_dir(spark, base_dir, "apps_audit"))
-    weekly_path = dataset_dir(spark, base_dir, "apps_weekly_rating")
+    audit(apps, cleaned, scored).write.mode("overwrite").parquet(fresh_dir(spark, base_dir, "apps_audit"))
+    weekly_path = fresh_dir(spark, base_dir, "apps_weekly_rating")
     weekly_rating(accepted(scored)).write.mode("overwrite").parquet(weekly_path)
     return spark.read.parquet(weekly_path).orderBy("week_start")
 

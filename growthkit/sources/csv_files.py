@@ -21,10 +21,7 @@ MISSING_TOKENS = ("NA",)
 def _typed(raw: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return raw
-    value = F.try_cast(raw, dtype) if hasattr(F, "try_cast") else raw.try_cast(dtype)
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value = F.when(F.isnan(value), F.lit(None).cast(dtype)).otherwise(value)
-    return value
+    return raw.try_cast(dtype)
 
 
 def read_csv_typed(
@@ -38,8 +35,8 @@ def read_csv_typed(
 
     Lines with the wrong number of fields, or with a value that cannot be
     converted to its column's type, are left out of the result; when
-    ``quarantine_path`` is given they are written there as Parquet with the raw
-    line and the reason.  ``multi_line`` allows quoted line breaks at the cost
+    ``quarantine_path`` is given they are written there as Parquet with their
+    text and the reason.  ``multi_line`` allows quoted line breaks at the cost
     of reading each file in one task.
     """
     text_schema = T.StructType(
@@ -53,6 +50,8 @@ def read_csv_typed(
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("escape", '"')
         .option("multiLine", multi_line)
+        # With pruned columns Spark splits only part of a line and can't tell whether it fits.
+        .option("columnPruning", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -60,7 +59,8 @@ def read_csv_typed(
         F.when(F.col(f.name).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
         for f in schema.fields
     ]
-    staged = raw.select(*cleaned, F.col(CORRUPT))
+    line = F.coalesce(CORRUPT, F.to_csv(F.struct(*[f.name for f in schema.fields]), {"escape": '"'}))
+    staged = raw.select(*cleaned, F.col(CORRUPT), line.alias("_line"))
     typed_cols = [_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
     misfits = [
         F.when(F.col(f.name).isNotNull() & _typed(F.col(f.name), f.dataType).isNull(), F.lit(f.name))
@@ -70,11 +70,11 @@ def read_csv_typed(
     reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed line")).otherwise(
         F.concat_ws(",", *misfits) if misfits else F.lit("")
     )
-    checked = staged.select(*typed_cols, F.col(CORRUPT), reason.alias("_reason"))
-    good = checked.where(F.col("_reason") == "").drop(CORRUPT, "_reason")
+    checked = staged.select(*typed_cols, "_line", reason.alias("_reason"))
+    good = checked.where(F.col("_reason") == "").drop("_line", "_reason")
     if quarantine_path is not None:
         bad = checked.where(F.col("_reason") != "").select(
-            F.coalesce(F.col(CORRUPT), F.lit(None).cast("string")).alias("raw_line"),
+            F.col("_line").alias("raw_line"),
             F.col("_reason").alias("reason"),
         )
         bad.write.mode("overwrite").parquet(quarantine_path)

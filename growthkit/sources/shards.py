@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthkit.operators.upsert import empty_partitions
 from growthkit.sources.tables import SCHEMAS, read_table
 
 
@@ -55,10 +56,13 @@ def load_web_events(
 ) -> DataFrame:
     """Load the shards in ``[start, end]`` of the raw export into ``table_dir``.
 
-    Each loaded day is replaced as a whole, so a rerun or a restarted load
+    Each day of the range is replaced as a whole, and emptied if the export has
+    no rows for it any more, so a rerun or a restarted load
     leaves the same table, and loading disjoint ranges gives their union.
     Returns the loaded range as read back from the table.
     """
     events = shard_range(read_table(spark, source_dir, "web_events"), start, end)
     write_web_shards(events, table_dir)
+    saved = shard_range(spark.read.schema(SCHEMAS["web_events"]).parquet(table_dir), start, end)
+    empty_partitions(events, table_dir, "event_date", saved.select("event_date").distinct())
     return read_web_shards(spark, table_dir, start, end)

@@ -14,7 +14,6 @@ CASES = [
     (ads.row_romi_job, ads.ADS_ROW_ROMI_SQL),
     (ads.campaign_kpis_job, ads.ADS_CAMPAIGN_KPIS_SQL),
     (ads.campaign_kpis_standard_job, ads.ADS_CAMPAIGN_KPIS_STANDARD_SQL),
-    (ads.leads_by_source_job, ads.ADS_LEADS_BY_SOURCE_SQL),
     (ads.channel_performance_job, ads.ADS_CHANNEL_PERFORMANCE_SQL),
     (ads.channel_performance_upsert_job, ads.ADS_CHANNEL_PERFORMANCE_SQL),
     (ads.campaign_daily_report_job, ads.ADS_CAMPAIGN_DAILY_REPORT_SQL),

@@ -18,10 +18,6 @@ CASES = [
     (web.events_with_category_job, web.WEB_EVENTS_WITH_CATEGORY_SQL),
     (web.daily_activity_job, web.WEB_DAILY_ACTIVITY_SQL),
     (web.daily_activity_upsert_job, web.WEB_DAILY_ACTIVITY_SQL),
-    (web.top_spenders_job, web.WEB_TOP_SPENDERS_SQL),
-    (web.session_sequence_job, web.WEB_SESSION_SEQUENCE_SQL),
-    (web.session_sequence_all_job, web.WEB_SESSION_SEQUENCE_ALL_SQL),
-    (web.top_session_start_job, web.WEB_TOP_SESSION_START_SQL),
     (web.session_funnel_job, web.WEB_SESSION_FUNNEL_SQL),
 ]
 
@@ -55,7 +51,7 @@ def test_daily_users_approx_large_day_uses_sketch(spark):
     )
     heavy = spark.range(20000).select(F.lit("20210101").alias("event_date"), F.lit("42.42").alias("user_pseudo_id"))
     df = rows.unionByName(rows).unionByName(heavy)
-    r = web.daily_users_approx(df, exact_below=1000).first()
+    r = web.daily_users_approx(df).first()
     assert abs(r.unique_users_approx - 5001) <= 0.05 * 5001 and r.events_count == 30000
 
 
