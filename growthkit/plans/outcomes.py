@@ -45,38 +45,56 @@ def consistency_check(passengers: DataFrame) -> DataFrame:
     return passengers.where(F.col("alone") & (rel > 0)).select("row_id", "sibsp", "parch", "alone", rel.alias("relatives"))
 
 
+def capped_label(count: Column, cap: int = RELATIVES_CAP, above_label: str = ABOVE_CAP_LABEL) -> Column:
+    """A count as text up to ``cap``, one label above it."""
+    return F.when(count <= cap, count.cast("string")).when(count > cap, F.lit(above_label))
+
+
 def capped_category(rel: DataFrame, col: str = "relatives", cap: int = RELATIVES_CAP,
                     above_label: str = ABOVE_CAP_LABEL) -> DataFrame:
     """Relatives count as text up to ``cap``, one label above it."""
-    label = F.when(F.col(col) <= cap, F.col(col).cast("string")).when(F.col(col) > cap, F.lit(above_label))
-    return rel.select("row_id", col, label.alias("relatives_category"))
+    return rel.select("row_id", col, capped_label(F.col(col), cap, above_label).alias("relatives_category"))
 
 
-def median_impute(passengers: DataFrame, col: str = "age") -> DataFrame:
-    """Fill missing values of ``col`` with its exact interpolated median.
+def _filled(passengers: DataFrame, col: str) -> Column:
+    """``col`` with its exact interpolated median in place of missing values.
 
     The median is a scalar subquery: Spark computes it once and uses the
     value in every task, with no join.
     """
     med = passengers.select(F.median(F.col(col).cast("double"))).scalar()
+    return F.coalesce(F.col(col).cast("double"), med)
+
+
+def median_impute(passengers: DataFrame, col: str = "age") -> DataFrame:
+    """Fill missing values of ``col`` with its exact interpolated median."""
     return passengers.select(
         "row_id",
-        F.coalesce(F.col(col).cast("double"), med).alias("age_filled"),
+        _filled(passengers, col).alias("age_filled"),
         F.col(col).isNull().alias("was_missing"),
     )
 
 
-def age_bands(filled: DataFrame, col: str = "age_filled", edges: Sequence[float] = AGE_EDGES,
-              labels: Sequence[str] = AGE_LABELS, unknown: str = AGE_UNKNOWN) -> DataFrame:
-    """Band label per row: below the first edge, between edges, or above the last."""
+def band_label(x: Column, edges: Sequence[float] = AGE_EDGES, labels: Sequence[str] = AGE_LABELS,
+               unknown: str = AGE_UNKNOWN) -> Column:
+    """Band of a value: below the first edge, between edges, or above the last."""
     if len(labels) != len(edges) + 1:
         raise ValueError("need one more label than edges")
-    x = F.col(col)
     band = F.when(x.isNull(), F.lit(unknown))
     for edge, label in zip(edges, labels):
         band = band.when(x < edge, F.lit(label))
-    band = band.otherwise(F.lit(labels[-1]))
-    return filled.select("row_id", col, band.alias("age_category"))
+    return band.otherwise(F.lit(labels[-1]))
+
+
+def age_bands(filled: DataFrame, col: str = "age_filled", edges: Sequence[float] = AGE_EDGES,
+              labels: Sequence[str] = AGE_LABELS, unknown: str = AGE_UNKNOWN) -> DataFrame:
+    """Band label per row."""
+    return filled.select("row_id", col, band_label(F.col(col), edges, labels, unknown).alias("age_category"))
+
+
+def _with_band(passengers: DataFrame) -> DataFrame:
+    filled = passengers.withColumn("age_filled", _filled(passengers, "age"))
+    return filled.withColumn("age_category", band_label(F.col("age_filled")))
 
 
 def mortality_by(df: DataFrame, col: str) -> DataFrame:
@@ -123,8 +141,9 @@ def overall_mortality(passengers: DataFrame) -> DataFrame:
     return passengers.agg(round_half_even((1 - F.avg(_alive_flag())) * 100, 1).alias("mortality_pct"))
 
 
-def by_age(passengers: DataFrame, bands: DataFrame) -> DataFrame:
-    return mortality_by(passengers.join(bands.select("row_id", "age_category"), "row_id"), "age_category")
+def by_age(passengers: DataFrame) -> DataFrame:
+    """Mortality per age band; a missing age counts as the median."""
+    return mortality_by(_with_band(passengers), "age_category")
 
 
 def by_class(passengers: DataFrame) -> DataFrame:
@@ -135,10 +154,10 @@ def by_deck(passengers: DataFrame) -> DataFrame:
     return mortality_by(passengers.withColumn("deck", F.coalesce(F.col("deck"), F.lit(UNKNOWN))), "deck")
 
 
-def by_relatives(passengers: DataFrame, capped: DataFrame) -> DataFrame:
-    return mortality_by(
-        passengers.join(capped.select("row_id", "relatives_category"), "row_id"), "relatives_category"
-    )
+def by_relatives(passengers: DataFrame) -> DataFrame:
+    """Mortality per number of relatives, large numbers together."""
+    relatives = (F.col("sibsp") + F.col("parch")).cast("int")
+    return mortality_by(passengers.withColumn("relatives_category", capped_label(relatives)), "relatives_category")
 
 
 def mortality_pivot(df: DataFrame, row_col: str, classes: Sequence[str] = CLASSES) -> DataFrame:
@@ -151,8 +170,8 @@ def mortality_pivot(df: DataFrame, row_col: str, classes: Sequence[str] = CLASSE
     return df.groupBy(row_col).pivot("class", list(classes)).agg(cell)
 
 
-def pivot_age_class(passengers: DataFrame, bands: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
-    return mortality_pivot(passengers.join(bands.select("row_id", "age_category"), "row_id"), "age_category", classes)
+def pivot_age_class(passengers: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
+    return mortality_pivot(_with_band(passengers), "age_category", classes)
 
 
 def pivot_deck_class(passengers: DataFrame, classes: Sequence[str] = CLASSES) -> DataFrame:
