@@ -1,23 +1,13 @@
 """Daily web activity kept current while event shards arrive.
 
-Two streaming queries read the day-partitioned event folder as files appear
-(declared schema, shard day as text):
-
-* per day, the event count and the purchase count -- a streaming
-  aggregation keyed by day;
-* per day, the distinct visitors -- streaming de-duplication of
-  (day, visitor) followed by a count per day.
-
-Neither has a watermark, because a late row landing in an old shard must
-still count.  State is therefore one entry per day for the first query and
-one per (day, visitor) for the second; on a large cluster use the RocksDB
-state store provider so that state lives off-heap and spills to disk.
-
-Both queries run in update mode and write through ``foreachBatch``: each
-micro-batch carries the cumulative values of the days it changed, and those
-days' partitions are replaced in the output table.  Replaying a batch after a
-failure writes the same values again, so together with the checkpointed
-source offsets a restart neither loses nor double counts rows.
+A streaming query watches the day-partitioned event folder.  The files of a
+micro-batch only tell which shard days changed; those days are computed anew
+from all their events and replace their partitions in the output table.  So a
+late row in an old shard counts, no state per visitor is kept between batches,
+and a visitor with very many events is combined on the map side like in the
+batch job.  Replaying a batch after a failure writes the same days again, so
+together with the checkpointed source offsets a restart neither loses nor
+double counts rows.
 """
 
 from __future__ import annotations
@@ -26,15 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from growthkit.operators.upsert import read_partitioned, replace_partitions
+from growthkit.operators.upsert import replace_partitions
+from growthkit.plans.web import daily_activity, read_daily_activity
 from growthkit.sources.tables import SCHEMAS
 
-PURCHASE = "purchase"
-
 
-def _sink(path: str):
+def _recompute(shards_dir: str, table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch, path, "event_date")
+        days = [row.event_date for row in batch.select("event_date").distinct().collect()]  # one row per day
+        day = F.col("event_date")
+        changed = day.isin([d for d in days if d is not None])
+        if None in days:
+            changed = day.isNull() | changed
+        events = batch.sparkSession.read.schema(SCHEMAS["web_events"]).parquet(shards_dir)
+        replace_partitions(daily_activity(events.where(changed)), table_dir, "event_date")
 
     return write
 
@@ -46,69 +41,39 @@ def start_daily_activity_stream(
     checkpoint_dir: str,
     available_now: bool = False,
     max_files_per_trigger: int = 1000,
-) -> list[StreamingQuery]:
-    """Start the two streaming queries; returns them (caller awaits or stops).
+) -> StreamingQuery:
+    """Start the streaming query; the caller awaits or stops it.
 
     ``available_now=True`` processes what is present and stops, the mode for
-    scheduled runs; otherwise the queries keep running and pick up new shard
+    scheduled runs; otherwise the query keeps running and picks up new shard
     files as they land.
     """
-    events = (
+    arrived = (
         spark.readStream.schema(SCHEMAS["web_events"])
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(shards_dir)
-        .select("event_date", "user_pseudo_id", "event_name")
+        .select("event_date")
     )
-    counts = events.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("events_count"),
-        F.count_if(F.col("event_name") == F.lit(PURCHASE)).alias("purchase_events_count"),
+    writer = arrived.writeStream.foreachBatch(_recompute(shards_dir, table_dir)).option(
+        "checkpointLocation", checkpoint_dir
     )
-    users = (
-        events.select("event_date", "user_pseudo_id")
-        .dropDuplicates(["event_date", "user_pseudo_id"])
-        .groupBy("event_date")
-        .agg(F.count(F.lit(1)).alias("unique_users"))
-    )
-    queries = []
-    for name, frame in (("counts", counts), ("users", users)):
-        writer = (
-            frame.writeStream.outputMode("update")
-            .foreachBatch(_sink(f"{table_dir}/{name}"))
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .queryName(f"web_daily_{name}_{abs(hash(table_dir)) % 10**8}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(writer.start())
-    return queries
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def run_daily_activity_stream(
     spark: SparkSession, shards_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1000
 ) -> None:
     """Process every shard file present now, then stop (a scheduled run)."""
-    queries = start_daily_activity_stream(
+    query = start_daily_activity_stream(
         spark, shards_dir, table_dir, checkpoint_dir, available_now=True,
         max_files_per_trigger=max_files_per_trigger,
     )
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def read_streamed_daily_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily table maintained by the stream, one row per shard day."""
-    counts = read_partitioned(
-        spark, f"{table_dir}/counts", "events_count bigint, purchase_events_count bigint, event_date string"
-    )
-    users = read_partitioned(spark, f"{table_dir}/users", "unique_users bigint, event_date string")
-    return (
-        counts.join(users, "event_date", "left")
-        .select(
-            "event_date",
-            F.coalesce(F.col("unique_users"), F.lit(0)).alias("unique_users"),
-            "events_count",
-            "purchase_events_count",
-        )
-        .orderBy("event_date")
-    )
+    return read_daily_activity(spark, table_dir)
