@@ -1,11 +1,11 @@
 """Linking nearly parallel vectors with an inverted, product-quantised index.
 
-Vectors are listed under their nearest coarse centroid and stored there as
+Vectors are listed under the coarse centroids near them and stored there as
 codes: the residual is cut into subspaces, each rounded to the nearest of a few
-codewords.  A query visits every list that may hold a vector near enough,
-estimates distances by adding up table entries for the codes, and computes the
-exact cosine for those that the estimate can't rule out.  Both decisions use
-bounds, not guesses, so the index loses no link.
+codewords.  Inside a list, distances are estimated by adding up table entries
+for the codes, and the exact cosine is computed for those pairs that the
+estimate can't rule out.  Both decisions use bounds, not guesses, so the index
+loses no link.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from growthkit.sources.tables import read_table
 #: Vectors that centroids and codewords are fitted on.
 TRAINING_VECTORS = 20_000
 #: Vectors for each coarse centroid, while the training vectors suffice for so many.
-LIST_SIZE, MAX_LISTS = 256, 1024
+LIST_SIZE, MAX_LISTS = 1024, 1024
 SUBSPACES, CODEWORDS = 8, 64
-#: Members and queries of a list that one task compares; larger lists take more tasks.
+#: A task compares two blocks of a list, of about this many vectors each; larger lists take more tasks.
 BLOCK = 2048
 
 
@@ -58,32 +58,27 @@ class Index:
         self.words = [_means(rest[:, c], min(CODEWORDS, len(rest))) for c in self.cuts]
         self.between = np.sqrt(_distances(self.centroids, self.centroids))
 
-    def code(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's list, its codes, and how far the coded vector lies from it."""
-        home = _distances(vectors, self.centroids).argmin(axis=1)
-        rest = vectors - self.centroids[home]
-        codes = [_distances(rest[:, c], w).argmin(axis=1) for c, w in zip(self.cuts, self.words, strict=True)]
-        error = sum(((rest[:, c] - w[k]) ** 2).sum(axis=1) for c, w, k in zip(self.cuts, self.words, codes, strict=True))
-        return home, np.stack(codes, axis=1), np.sqrt(error)
+    def lists(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(vector, list) for the lists that a vector stands in, in order of both.
 
-    def probes(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, list) for all lists that can hold a vector within the radius.
-
-        Such a vector is nearer to its own centroid than to the query's, and the
-        query is at most the radius away from it.
+        The point halfway between two linked vectors is at most half the radius
+        from either.  Both stand in the list of the centroid nearest to it: all
+        centroids that can be nearest to a point so close are taken.
         """
         far = _distances(vectors, self.centroids)
         home = far.argmin(axis=1)
         excess = far - far[np.arange(len(far)), home][:, None]
-        return np.nonzero(excess <= 2 * self.radius * self.between[home] + 1e-9)
+        return np.nonzero(excess <= self.radius * self.between[home] + 1e-9)
 
-    def candidates(self, queries: np.ndarray, cell: int, codes: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(query, member) of one list whose estimated distance, less its error, is within the radius."""
-        rest = queries - self.centroids[cell]
-        total = np.zeros((len(queries), len(codes)))
-        for cut, words, code in zip(self.cuts, self.words, codes.T, strict=True):
-            total += _distances(rest[:, cut], words)[:, code]
-        return np.nonzero(np.sqrt(total) <= self.radius + error + 1e-6)
+    def candidates(self, queries: np.ndarray, members: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, member) of one list whose estimated distance, less the error of the code, is within the radius."""
+        asked, rest = queries - self.centroids[cell], members - self.centroids[cell]
+        total, error = np.zeros((len(queries), len(members))), np.zeros(len(members))
+        for cut, words in zip(self.cuts, self.words, strict=True):
+            code = _distances(rest[:, cut], words).argmin(axis=1)
+            error += ((rest[:, cut] - words[code]) ** 2).sum(axis=1)
+            total += _distances(asked[:, cut], words)[:, code]
+        return np.nonzero(np.sqrt(total) <= self.radius + np.sqrt(error) + 1e-6)
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,44 +103,59 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _listed(index: Index):
-    """Function that gives one row for each vector in its list, and one for each list it must visit."""
+    """Function that gives one row for each list that a vector stands in, with the numbers of all its lists."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), BLOCK):
                 batch = whole.slice(start, BLOCK)
-                unit = _matrix(batch["unit"])
-                home, _, _ = index.code(unit)
-                vector, cell = index.probes(unit)
-                take = pa.array(np.concatenate([np.arange(len(unit)), vector]))
-                cells = pa.array(np.concatenate([home, cell]).astype(np.int32))
-                asks = pa.array(np.arange(len(take)) >= len(unit))
-                part = pa.table([batch[c] for c in ("id", "label", "copies", "unit")], ["id", "label", "copies", "unit"])
-                yield from part.take(take).append_column("cell", cells).append_column("asks", asks).to_batches()
+                vector, cell = index.lists(_matrix(batch["unit"]))
+                cuts = np.searchsorted(vector, np.arange(len(batch) + 1)).astype(np.int32)
+                cells = pa.array(cell.astype(np.int32))
+                part = pa.table([*batch.columns, pa.ListArray.from_arrays(pa.array(cuts), cells)], [*batch.schema.names, "cells"])
+                yield from part.take(pa.array(vector)).append_column("cell", cells).to_batches()
 
     return rows
 
 
+def _earlier(table: pa.Table, cell: int) -> np.ndarray:
+    """The lists before ``cell`` that each row's vector stands in, as bits of a few integers."""
+    cells = table["cells"].combine_chunks()
+    row = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+    at = cells.flatten().to_numpy()
+    row, at = row[at < cell], at[at < cell]
+    bits = np.zeros((len(cells), cell // 64 + 1), np.uint64)
+    np.bitwise_or.at(bits, (row, at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+    return bits
+
+
 def _compared(index: Index, cosine: float):
-    """Function that links the queries and members of one block of a list.
+    """Function that links the vectors of two blocks of a list, or of one block with itself.
 
-    Returns how many vectors each query links with, and a chain of links that
+    Two vectors that share several lists are linked in the first of them.
+    Returns how many vectors each one links with, and a chain of links that
     connects all that are connected.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids, copies, unit = table["id"].to_numpy(), table["copies"].to_numpy(), _matrix(table["unit"])
-        members, queries = np.flatnonzero(~asks), np.flatnonzero(asks)
-        _, codes, error = index.code(unit[members])
-        q, m = index.candidates(unit[queries], table["cell"][0].as_py(), codes, error)
-        q, m = queries[q], members[m]
+        cell, low, high = (table[c][0].as_py() for c in ("cell", "low", "high"))
+        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
+        unit = _matrix(table["unit"])
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        q, m = index.candidates(unit[left], unit[right], cell)
+        q, m = left[q], right[m]
+        if low == high:
+            q, m = q[q < m], m[q < m]
+        earlier = _earlier(table, cell)
+        linked = np.ones(len(q), bool)
+        for bits in earlier.T:
+            linked &= (bits[q] & bits[m]) == 0
+        q, m = q[linked], m[linked]
         exact = np.concatenate([np.empty(0), *(np.einsum("ij,ij->i", unit[x], unit[y]) for x, y in zip(
             np.array_split(q, len(q) // 100_000 + 1), np.array_split(m, len(m) // 100_000 + 1), strict=True))])
-        linked = (exact >= cosine) & (ids[q] != ids[m])
-        q, m = q[linked], m[linked]
+        q, m = q[exact >= cosine], m[exact >= cosine]
         found, root = _roots(ids[q], ids[m])
-        counts = np.bincount(q, copies[m], len(ids)).astype(np.int64)
+        counts = (np.bincount(q, copies[m], len(ids)) + np.bincount(m, copies[q], len(ids))).astype(np.int64)
         some = np.flatnonzero(counts)
         return pa.table(
             {
@@ -158,7 +168,9 @@ def _compared(index: Index, cosine: float):
     return compare
 
 
-def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
+def near_vector_groups(
+    vectors: DataFrame, cosine: float = 0.98, list_size: int = LIST_SIZE, block: int = BLOCK
+) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
     Two vectors of equal, non-null label link if their cosine is at least
@@ -166,7 +178,8 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     smallest vec_id reachable by them, and ``kept`` marks the vectors that are
     their own.  Null or zero vectors, and those with null, infinite or undefined
     components, link with nothing.  All other vectors must have one length.
-    vec_id should be unique.
+    vec_id should be unique.  ``list_size`` (vectors for each centroid) and
+    ``block`` (vectors compared at once) change the cost, not the result.
     """
     rows = vectors.select(
         F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("x")
@@ -191,28 +204,23 @@ def near_vector_groups(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     share = int(1_000_000 * min(1.0, TRAINING_VECTORS / total)) + 1
     sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("unit").toArrow()
     sample = sample if len(sample) else distinct.select("unit").limit(1).toArrow()
-    lists = min(max(total // LIST_SIZE, 1), MAX_LISTS, len(sample))
+    lists = min(max(total // list_size, 1), MAX_LISTS, len(sample))
     index = Index(_matrix(sample["unit"]), lists, math.sqrt(2 - 2 * cosine))
 
-    kinds = "id long, label int, copies long, unit array<double>, cell int, asks boolean"
+    kinds = "id long, label int, copies long, unit array<double>, cells array<int>, cell int"
     listed = distinct.select("id", F.col("label").cast("int"), "copies", "unit").mapInArrow(_listed(index), kinds)
     place = ["label", "cell"]
-    sizes = listed.groupBy(*place).agg(
-        F.ceil(F.count_if(~F.col("asks")) / BLOCK).cast("int").alias("member_blocks"),
-        F.ceil(F.count_if("asks") / BLOCK).cast("int").alias("query_blocks"),
-    )
-    own = F.when(F.col("asks"), F.col("query_blocks")).otherwise(F.col("member_blocks"))
-    others = F.when(F.col("asks"), F.col("member_blocks")).otherwise(F.col("query_blocks"))
+    sizes = listed.groupBy(*place).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     blocks = (
-        listed.join(sizes.where("member_blocks > 0"), place)
-        .withColumn("own", F.pmod(F.xxhash64("id"), own).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
-        .withColumn("m", F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")))
-        .withColumn("q", F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")))
-        .select("id", "copies", "unit", "asks", *place, "m", "q")
+        listed.join(sizes, place)
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+        .select("id", "copies", "unit", "cells", "block", *place, "low", "high")
     )
     found = saved(
-        blocks.groupBy(*place, "m", "q").applyInArrow(_compared(index, cosine), "id long, links long, root long"), "found"
+        blocks.groupBy(*place, "low", "high").applyInArrow(_compared(index, cosine), "id long, links long, root long"), "found"
     )
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).distinct()

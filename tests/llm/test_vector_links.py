@@ -1,6 +1,7 @@
 """Vector groups against all cosines."""
 
 import numpy as np
+import pytest
 
 from growthkit.llm.vector_links import near_vector_groups
 from tests.llm.helpers import smallest_reachable
@@ -8,7 +9,8 @@ from tests.llm.helpers import smallest_reachable
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
 
-def test_groups_equal_all_cosines(spark):
+@pytest.mark.parametrize("list_size,block", [(1024, 2048), (15, 2048), (200, 40)])
+def test_groups_equal_all_cosines(spark, list_size, block):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(60, 16))
     noise = rng.choice([0.0, 0.03, 0.05, 0.08], size=1500)[:, None]
@@ -28,7 +30,7 @@ def test_groups_equal_all_cosines(spark):
     want = {(i, int(n), least[i], least[i] == i) for i, n in zip(ids, near.sum(axis=1))}
     want |= {(i, 0, i, True) for i in [*range(6000, 6006), 7000]}
 
-    got = near_vector_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = near_vector_groups(spark.createDataFrame(rows, SCHEMA), list_size=list_size, block=block).collect()
     assert len(got) == len(rows)
     assert {tuple(r) for r in got} == want
 
