@@ -134,20 +134,16 @@ def describe(df: DataFrame) -> DataFrame:
         counts = long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
             F.count(F.lit(1)).alias("n")
         )
+        best = F.min(F.struct((-F.col("n")).alias("rank"), "value"))  # the most frequent, ties to the smallest
         per_col = counts.groupBy("column_name").agg(
             F.sum("n").alias("count"),
             F.count(F.lit(1)).alias("unique"),
             F.max("n").alias("freq"),
-        )
-        tops = (
-            counts.join(per_col.select("column_name", F.col("freq").alias("n")), ["column_name", "n"])
-            .groupBy("column_name")
-            .agg(F.min("value").alias("top"))
+            best["value"].alias("top"),
         )
         names = spark.createDataFrame([(f.name,) for f in texts], "column_name string")
         text_rows = (
             names.join(per_col, "column_name", "left")
-            .join(tops, "column_name", "left")
             .select(
                 "column_name",
                 F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
