@@ -22,8 +22,12 @@ from growthkit.sources.tables import read_table
 VOCABULARY = 1000
 #: A word must stand in this many toxic documents to be one of them.
 MIN_DOCUMENTS = 3
-#: Labelled documents that the model learns from at most; their labels are broadcast.
+#: Labelled documents that the sentence model is fitted on, about; word counts use all of them.
 TRAINING_DOCUMENTS = 50_000
+#: About so many labelled documents with each known word join them, or all if there are fewer.
+WORD_DOCUMENTS = 50
+#: Up to so many labels go to the texts; of more, the texts are dealt out to meet their labels.
+BROADCAST_LABELS = 2_000_000
 #: Texts at or above this score are toxic.
 THRESHOLD = 0.3
 
@@ -79,8 +83,11 @@ def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return words.hashes, sentence, text, starts, np.append(starts[1:], len(data))
 
 
-def _typical_words(labelled: DataFrame, size: int) -> np.ndarray:
-    """Hashes of words that stand in far more toxic documents than their frequency explains."""
+def _typical_words(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words that stand in far more toxic documents than their frequency explains.
+
+    Gives their hashes, sorted, and the number of documents with each.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +115,10 @@ def _typical_words(labelled: DataFrame, size: int) -> np.ndarray:
     )
     excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     best = seen.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("excess", excess).where("excess > 3")
-    rows = best.orderBy(F.desc("excess"), "word").limit(size).select("word").toPandas()
-    return np.sort(rows["word"].to_numpy(np.int64).view(np.uint64))
+    rows = best.orderBy(F.desc("excess"), "word").limit(size).select("word", "n").toPandas()
+    words = rows["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], rows["n"].to_numpy(np.int64)[order]
 
 
 def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,20 +130,29 @@ def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return at, place[at]
 
 
-def _fit(labelled: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, float]:
-    """The sentence model, fitted on the known words of the labelled documents."""
+def _fit(labelled: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, share: float) -> tuple[np.ndarray, float]:
+    """The sentence model, fitted on the known words of a bounded number of labelled documents.
+
+    A document is used if its ``draw``, evenly spread from 0 to 1, is below
+    ``share``, or below the larger share that a rare word of it needs to be
+    learned.  The label has no say in it, so a word's toxic part stays the same.
+    """
+    shares = np.minimum(1, WORD_DOCUMENTS / np.maximum(counts, 1))
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 hashes, sentence, text, _, _ = _sentences(part["text"])
                 at, word = _known(vocabulary, hashes)
+                needed = np.full(len(part), share)
+                np.maximum.at(needed, text[sentence[at]], shares[word])
                 pairs = np.unique(np.stack([sentence[at], word]), axis=1) if len(at) else np.empty((2, 0), np.int64)
                 owner = text[pairs[0]]
                 cuts = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(cuts), pa.array(p.astype(np.int32))) for p in pairs]
                 count = pa.array(np.bincount(text, minlength=len(part)))
-                yield pa.RecordBatch.from_arrays([part["toxic"], count, *lists], names=["toxic", "n", "s", "w"])
+                found = pa.RecordBatch.from_arrays([part["toxic"], count, *lists], names=["toxic", "n", "s", "w"])
+                yield found.filter(pa.array(part["draw"].to_numpy() < needed))
 
     rows = labelled.mapInArrow(examples, "toxic int, n long, s array<int>, w array<int>").toArrow()
     if not len(rows) or not len(vocabulary):
@@ -153,22 +171,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     The model learns from those texts of ``docs`` whose doc_id has a ``toxic``
     value of 0 or 1 in ``labels``; a text that several rows label counts as toxic
-    if any does.  Of more than ``documents`` labelled ones, about that many are
-    used, chosen by a hash of their id.  Nothing but the text enters a score.  ``offending`` lists the
+    if any does.  The words it knows are chosen by their counts in all labelled
+    texts.  Of more than ``documents`` labelled ones, their weights are fitted on
+    about that many, chosen by a hash of the id, and on further ones with rare
+    known words.  Nothing but the text enters a score.  ``offending`` lists the
     sentences with a probability of one half or more: start and end in bytes of
     the UTF-8 text, and the probability.  Null and empty texts score like texts
     without a sentence: 0.  Without any toxic example all scores are close to 0.
     All rows and other columns stay; score and offending are replaced.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = int(1_000_000 * min(1, documents / max(known.count(), 1)))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
-    labelled = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
-    vocabulary = _typical_words(labelled, VOCABULARY)
+    count = known.count()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / F.lit(2.0**40)
+    labelled = (
+        docs.select("doc_id", "text")
+        .where("text is not null")
+        .join(F.broadcast(known) if count <= BROADCAST_LABELS else known, "doc_id")
+        .withColumn("draw", draw)
+    )
+    vocabulary, counts = _typical_words(labelled.select("text", "toxic"), VOCABULARY)
     plain = docs.drop("score", "offending")
     offending = F.lit(None).cast("array<struct<start: int, end: int, score: double>>")
     out = plain.withColumn("score", F.lit(None).cast("double")).withColumn("offending", offending).schema
-    weights, bias = _fit(labelled, vocabulary)
+    weights, bias = _fit(labelled, vocabulary, counts, min(1.0, documents / max(count, 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -59,3 +59,14 @@ def test_without_labels_nothing_is_toxic(spark):
     (row,) = score_toxicity(docs, labels).collect()
     assert row.score < 0.01
     assert score_toxicity(docs.where("false"), labels).count() == 0
+
+
+def test_words_outside_the_fitted_sample_are_learned(spark):
+    known = texts(3000, 3)
+    rare = {i: f"w{i % 300} w7. Go home zorblenose." for i in range(0, 3000, 200)}  # a made-up insult in 15 texts
+    docs = [(i, rare.get(i, t), None) for i, (t, _) in enumerate(known)]
+    new = [(5000, "w1 w2 w3. Go home zorblenose. w4 w5.", None), (5001, "w1 w2 w3. w4 w5.", None)]
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(known)], "doc_id long, toxic int")
+    table = score_toxicity(spark.createDataFrame(docs + new, DOCS), labels, documents=100)
+    rows = {r.doc_id: r.score for r in table.where("doc_id >= 5000").collect()}
+    assert rows[5000] >= THRESHOLD > rows[5001]
