@@ -3,7 +3,9 @@
 Whole lines are compared first of all.  As texts also share passages inside
 longer lines, all words are cut into short pieces as well, at places that the
 words themselves decide, so that a shared passage is cut alike wherever it
-stands.  Shared pieces are removed where enough of them follow each other.
+stands.  Successive pieces that together are long enough form a chain, and a
+chain is removed if it stands as a whole in an earlier document: common phrases
+from several documents don't add up to a shared passage.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ LINE_WORDS, PASSAGE_WORDS = 4, 20
 #: A piece begins at a word pair whose hash is the least among this many on either side.
 REACH = 3
 LAST = np.iinfo(np.int64).max
+#: An odd factor and its inverse modulo 2**64, for digests of word runs from running sums.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 
 
 def _line_starts(data: np.ndarray, words: Words) -> np.ndarray:
@@ -43,41 +48,68 @@ def _piece_starts(words: Words) -> np.ndarray:
     return least
 
 
+def _lines(begins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """First words, and the words after the last, of the runs between ``begins`` of ``least`` words or more."""
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], len(begins))
+    enough = last - first >= least
+    return first[enough], last[enough]
+
+
+def _chains(words: Words, begins: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest chains of successive pieces with ``least`` words or more, from each piece on and up to each piece.
+
+    Any longer chain is covered by those within it.
+    """
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], len(begins))
+    text = np.searchsorted(words.first, first, "right") - 1
+    onward = first + least <= words.first[text + 1]
+    back = last - least >= words.first[text]
+    firsts = np.concatenate([first[onward], first[np.searchsorted(first, last[back] - least, "right") - 1]])
+    lasts = np.concatenate([last[np.searchsorted(last, first[onward] + least)], last[back]])
+    chains = np.unique(firsts * (len(begins) + 1) + lasts)
+    return chains // (len(begins) + 1), chains % (len(begins) + 1)
+
+
 class Units:
-    """Runs of words that begin where ``begins`` says and at each text's start.
+    """Runs of words inside one text each, from ``first`` up to before ``last``.
 
-    ``first`` and ``last`` are the runs' first words and the words after them;
     ``digests`` depend on the words and their order.
     """
 
-    def __init__(self, words: Words, begins: np.ndarray, min_words: int = 1):
-        begins = begins.copy()
-        begins[words.first[:-1][np.diff(words.first) > 0]] = True
-        first = np.flatnonzero(begins)
-        last = np.append(first[1:], len(begins))
-        enough = last - first >= min_words
-        place = np.arange(len(begins)) - np.repeat(first, last - first)
-        digests = np.add.reduceat(mix(words.hashes + mix(place.astype(np.uint64) + np.uint64(1))), first)
-        self.first, self.last, self.digests = first[enough], last[enough], to_keys(mix(digests[enough]))
-        self.text = np.searchsorted(words.first, self.first, "right") - 1
+    def __init__(self, words: Words, first: np.ndarray, last: np.ndarray):
+        n = len(words.hashes)
+        powers = np.cumprod(np.full(n, BASE, np.uint64))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words.hashes) * powers)])
+        inverse = np.cumprod(np.full(n, INVERSE, np.uint64))
+        self.first, self.last = first, last
+        self.digests = to_keys(mix((sums[last] - sums[first]) * inverse[first]))
+        self.text = np.searchsorted(words.first, first, "right") - 1
 
     def repeated(self, owner: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """Whether each unit stands in a text that owns it (of smaller rank), or higher up in its own."""
         order = np.lexsort((self.first, self.digests, self.text))
         digests, text = self.digests[order], self.text[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (digests[1:] != digests[:-1]) | (text[1:] != text[:-1])
+        highest = order[np.flatnonzero(new)][np.cumsum(new) - 1]
         again = np.zeros(len(order), bool)
-        again[order[1:]] = (digests[1:] == digests[:-1]) & (text[1:] == text[:-1])
+        again[order] = self.first[order] >= self.last[highest]  # a run that overlaps the highest one is part of it
         return again | (owner < ranks[self.text])
 
 
-def _units(table: pa.Table, line_words: int) -> tuple[np.ndarray, np.ndarray, Words, list[Units]]:
-    """The texts' bytes, their bounds, their words, and the lines and pieces of those."""
+def _units(table: pa.Table, line_words: int, passage_words: int) -> tuple[np.ndarray, np.ndarray, Words, list[Units]]:
+    """The texts' bytes, their bounds, their words, and the lines and chains of pieces of those."""
     data, bounds = text_bytes(table["text"])
     words = split_words(table["text"])
     if not len(words.hashes):
         return data, bounds, words, []
-    lines = Units(words, _line_starts(data, words), line_words)
-    return data, bounds, words, [lines, Units(words, _piece_starts(words))]
+    begins = np.zeros(len(words.hashes), bool)
+    begins[words.first[:-1][np.diff(words.first) > 0]] = True
+    lines = Units(words, *_lines(begins | _line_starts(data, words), line_words))
+    chains = Units(words, *_chains(words, begins | _piece_starts(words), passage_words))
+    return data, bounds, words, [lines, chains]
 
 
 def _functions(columns: list[str], line_words: int, passage_words: int):
@@ -85,7 +117,7 @@ def _functions(columns: list[str], line_words: int, passage_words: int):
 
     def items(table: pa.Table) -> tuple[np.ndarray, np.ndarray, tuple]:
         ranks = table["rank"].to_numpy()
-        found = _units(table, line_words)
+        found = _units(table, line_words, passage_words)
         digests = np.concatenate([np.empty(0, np.uint64), *(u.digests for u in found[3])])
         return digests, np.concatenate([ranks[:0], *(ranks[u.text] for u in found[3])]), found
 
@@ -94,16 +126,10 @@ def _functions(columns: list[str], line_words: int, passage_words: int):
         data, bounds, words, both = found
         lost = np.zeros(len(words.hashes) + 1, np.int64)
         if both:
-            lines, pieces = both
-            of_lines, of_pieces = np.split(owner.values, [len(lines.text)])
-            gone = lines.repeated(of_lines, ranks)
-            np.add.at(lost, lines.first[gone], 1)
-            np.add.at(lost, lines.last[gone], -1)
-            gone = pieces.repeated(of_pieces, ranks)
-            run = np.cumsum(np.concatenate([[True], (gone[1:] != gone[:-1]) | (pieces.text[1:] != pieces.text[:-1])])) - 1
-            gone &= np.bincount(run, pieces.last - pieces.first)[run] >= passage_words
-            np.add.at(lost, pieces.first[gone], 1)
-            np.add.at(lost, pieces.last[gone], -1)
+            for units, owners in zip(both, np.split(owner.values, [len(both[0].text)]), strict=True):
+                gone = units.repeated(owners, ranks)
+                np.add.at(lost, units.first[gone], 1)
+                np.add.at(lost, units.last[gone], -1)
         lost = np.cumsum(lost)[:-1] > 0
         # Each word goes with what follows it up to the next word or the text's end.
         ends = np.append(words.starts[1:], len(data))[: len(lost)]
@@ -145,7 +171,7 @@ def drop_repeated_lines(
     They are compared by their words, lower-cased (A-Z), whatever white space
     lies between them.  Lines of fewer than ``line_words`` words stay unless
     they belong to a repeated passage, and passages of fewer than
-    ``passage_words`` always do.  Of a passage within other text, a few words at
+    ``passage_words`` always do; each must stand as a whole in one place.  Of a passage within other text, a few words at
     either end can stay.  White space goes with the word before it.  ``removed`` lists the lost stretches by their places in the
     original text, in characters.  All rows and other columns stay; a text can
     become empty, and a null text does.  Rows that share a doc_id don't take

@@ -58,3 +58,19 @@ def test_rows_with_one_id_take_nothing_from_each_other(spark):
     rows = [(1, "one two three four", ""), (1, "one two three four", "")]
     got = drop_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.text for r in got] == ["one two three four"] * 2
+
+
+def test_phrases_from_different_documents_are_no_passage(spark):
+    rng = random.Random(6)
+    text = lambda k: [f"{rng.choice('abcdefgh')}{rng.randrange(10_000)}" for _ in range(k)]
+    words = text(90)
+    # Every phrase of up to 16 words stands in an earlier document, but none of 20.
+    rows = [(i, " ".join([*text(9), *words[k : k + 19], *text(9)])) for i, k in enumerate(range(0, 72, 3))]
+    got = cut(spark, [*rows, (99, " ".join(words))])
+    assert got[99].text == " ".join(words)
+
+
+def test_a_passage_repeated_in_its_own_text_stays_once(spark):
+    got = cut(spark, [(1, "la " * 25), (2, "lo " * 100)])
+    assert got[1].text == "la " * 25
+    assert got[2].text == "lo " * 20
