@@ -23,11 +23,12 @@ from pyspark.sql.types import StructType
 
 #: Bits of an n-gram key; the upper ones choose the range that sums it.
 KEY_BITS = 56
-#: Blocks for each shuffle partition; a task holds the words of one block at a time.
+#: Text in a block, about, at most; a task holds the words of one block at a time.
+BLOCK_BYTES = 8 << 20
+#: Blocks for each shuffle partition at least, so that small inputs keep all tasks busy.
 BLOCKS = 2
 
 
-
 @dataclass
 class Figures:
     """Corpus-wide figures for a block's items, in their order.
@@ -82,12 +83,17 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
     """The rows that ``use`` makes of each block of ``docs`` and the figures of its items.
 
     Figures of a key from several blocks are summed, or with ``least`` the
-    smallest is taken.  ``use`` also gets the column ``block``.
+    smallest is taken.  ``use`` also gets the column ``block``.  The number of
+    blocks, and of ranges, follows the bytes in the column ``text``, which are
+    summed first.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64(*docs.columns), F.lit(parts * BLOCKS)).cast("int")
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    needed = -(-size // BLOCK_BYTES)
+    ranges = max(parts, needed)
+    block = F.pmod(F.xxhash64(*docs.columns), F.lit(max(parts * BLOCKS, needed))).cast("int")
     blocks = docs.withColumn("block", block).repartition(parts, "block")
-    limits = (np.arange(1, parts) * (2**KEY_BITS // parts)).astype(np.uint64)
+    limits = (np.arange(1, ranges) * (2**KEY_BITS // ranges)).astype(np.uint64)
     combine = np.minimum if least else np.add
 
     def questions(table: pa.Table) -> pa.Table:
@@ -97,8 +103,8 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
         spans = list(zip(cuts[:-1], cuts[1:], strict=True))
         return pa.table(
             {
-                "span": pa.array(range(parts), pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * parts, pa.int32()),
+                "span": pa.array(range(ranges), pa.int32()),
+                "block": pa.array([table["block"][0].as_py()] * ranges, pa.int32()),
                 "keys": pa.array([pack(keys[a:b]) for a, b in spans], pa.binary()),
                 "figures": pa.array([values[a:b].astype(np.int64).tobytes() for a, b in spans], pa.binary()),
             }
