@@ -1,10 +1,12 @@
 """Scoring text with an n-gram language model held as a weighted backoff automaton.
 
-Every word seen in training is a state.  A state has one arc for each word that
-followed it in training, weighted by the smoothed bigram probability, and a
-failure arc to the root, where every word has an arc with its own probability.
-Reading a text starts in the state of a text's end, follows one arc per token
-(or the failure arc and then the root's) and sums the log-probabilities.
+Every word, and every pair of successive words, seen in training is a state.  A
+state has one arc for each word that followed it in training, and a failure arc
+to the state that remembers one word less: from a pair to its second word, from
+a word to the root, where every word has an arc with its own probability.  The
+more often a state was seen, the less of its probability goes to the failure
+arc.  Reading a text starts in the state of a text's end, follows one arc per
+token, after as many failure arcs as it takes, and sums the log-probabilities.
 
 The automaton of a large corpus is as large as the corpus.  Each block of
 documents therefore receives exactly the part that its texts can reach.
@@ -23,8 +25,8 @@ from growthkit.sources.tables import read_table
 
 #: Stands for the end of a text, and for the state before its first word.
 END = np.uint64(0x9D39247E33776D41)
-#: Share of a seen state's own followers in the probability of the next token.
-FOLLOWERS = 0.1
+#: A state's failure arc weighs as much as this many sightings of the state.
+BACKOFF = 5.0
 
 SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, "
@@ -35,13 +37,12 @@ SCHEMA = (
 class Automaton:
     """The states and arcs that the tokens of some texts need.
 
-    ``word`` and ``pair`` hold how often each token, and each token after its
-    predecessor, stands in the training texts; ``state`` how often the
-    predecessor does.
+    Each state is given by how often it was seen in the training texts, and
+    each arc by how often its token followed there.
     """
 
-    def __init__(self, distinct: int, total: int, followers: float = FOLLOWERS):
-        self.distinct, self.total, self.followers = distinct, total, followers
+    def __init__(self, distinct: int, total: int, backoff: float = BACKOFF):
+        self.distinct, self.total, self.backoff = distinct, total, backoff
 
     def root(self, word: np.ndarray) -> np.ndarray:
         """Probability of each token in the root state.
@@ -51,36 +52,38 @@ class Automaton:
         """
         return np.where(word > 0, word, max(self.distinct, 1)) / max(self.total + self.distinct, 1)
 
-    def step(self, state: np.ndarray, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Log-probability of each arc that a traversal takes."""
-        root = self.root(word)
-        failure = np.where(state > 0, 1 - self.followers, 1.0)
-        seen = np.divide(self.followers * pair, state, out=np.zeros(len(pair)), where=state > 0)
-        return np.log10(seen + failure * root)
+    def step(self, state: np.ndarray, arc: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probability of each token in a state, from that in the state behind its failure arc.
+
+        A state that was never seen has only its failure arc.
+        """
+        return (arc + self.backoff * shorter) / (state + self.backoff)
 
 
-def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token hashes with each text's end, those with their predecessor, and where texts end."""
+def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all tokens, pairs and triples of tokens, whether they are learned from, and where texts end."""
     words = split_words(table["text"])
     tokens = np.insert(words.hashes, words.first[1:], END)
     ends = words.first[1:] + np.arange(1, len(words.first))
-    return tokens, follow(np.concatenate([[END], tokens[:-1]]).astype(np.uint64), tokens), ends
-
-
-def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of all tokens and then of all token pairs, whether they are learned from, and where texts end."""
-    tokens, pairs, ends = _tokens(table)
+    starts = np.concatenate([[0], ends[:-1]])
+    pairs = follow(np.concatenate([[END], tokens[:-1]]).astype(np.uint64), tokens)
+    triples = follow(np.concatenate([[END], pairs[:-1]]).astype(np.uint64), tokens)
     learn = np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0)).astype(np.int64)
-    keys = np.concatenate([to_keys(tokens) | np.uint64(1), to_keys(pairs) & ~np.uint64(1)])
-    return keys, np.concatenate([learn, learn]), ends
+    whole = learn.copy()
+    triples[starts], whole[starts] = pairs[starts], 0  # a text's first token has one predecessor only
+    keys = np.concatenate([to_keys(tokens) | np.uint64(1), to_keys(np.concatenate([pairs, triples])) & ~np.uint64(1)])
+    return keys, np.concatenate([learn, learn, whole]), ends
 
 
 def _scored(table: pa.Table, ends: np.ndarray, known: Figures) -> pa.Table:
-    word, pair = np.split(known.values, 2)
+    word, pair, triple = np.split(known.values, 3)
     starts = np.concatenate([[0], ends[:-1]])
     before = np.concatenate([[0], word[:-1]])
     before[starts] = word[ends - 1]  # a text begins in the state of a text's end
-    arcs = Automaton(known.distinct, known.total).step(before, pair, word)
+    before_two = np.concatenate([[0], pair[:-1]])
+    before_two[starts] = triple[starts] = 0
+    model = Automaton(known.distinct, known.total)
+    arcs = np.log10(model.step(before_two, triple, model.step(before, pair, model.root(word))))
     base = np.log10((word + 1) / (known.total + known.distinct + 1))
     n = len(ends)
     return pa.table(
@@ -97,7 +100,7 @@ def _scored(table: pa.Table, ends: np.ndarray, known: Figures) -> pa.Table:
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
-    """Log10 probability of every text under a model learned from the rows not held out.
+    """Log10 probability of every text under a three-word model learned from the rows not held out.
 
     ``docs`` has doc_id, text and held_out; other columns are ignored.  Tokens
     are lower-cased (A-Z) runs of anything but white space, and one end per

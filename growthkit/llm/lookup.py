@@ -66,6 +66,15 @@ def unpack(data: bytes) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def pack_figures(values: np.ndarray) -> bytes:
+    """Figures (int64) by byte position: most are small, so that all bytes but the lowest compress away."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_figures(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+
+
 def grouped(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, sorted, the combined values of each, and every item's place among them."""
     if not len(keys):
@@ -106,16 +115,16 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
                 "span": pa.array(range(ranges), pa.int32()),
                 "block": pa.array([table["block"][0].as_py()] * ranges, pa.int32()),
                 "keys": pa.array([pack(keys[a:b]) for a, b in spans], pa.binary()),
-                "figures": pa.array([values[a:b].astype(np.int64).tobytes() for a, b in spans], pa.binary()),
+                "figures": pa.array([pack_figures(values[a:b]) for a, b in spans], pa.binary()),
             }
         )
 
     def answers(table: pa.Table) -> pa.Table:
         asked = [unpack(k.as_py()) for k in table["keys"]]
-        values = np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in table["figures"]])
+        values = np.concatenate([unpack_figures(f.as_py()) for f in table["figures"]])
         keys, values, where = grouped(np.concatenate(asked), values, combine)
         odd = values[(keys & np.uint64(1)) == 1]
-        figures = [f.tobytes() for f in np.split(values[where], np.cumsum([len(k) for k in asked])[:-1])]
+        figures = [pack_figures(f) for f in np.split(values[where], np.cumsum([len(k) for k in asked])[:-1])]
         return pa.table(
             {
                 "span": table["span"],
@@ -128,7 +137,7 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
 
     def results(table: pa.Table, told: pa.Table) -> pa.Table:
         told = told.sort_by("span")
-        values = np.concatenate([np.frombuffer(f.as_py(), np.int64) for f in told["figures"]])
+        values = np.concatenate([unpack_figures(f.as_py()) for f in told["figures"]])
         keys, own, more = items(table)
         where = grouped(keys, own, combine)[2]
         distinct, total = (sum(told[c].to_pylist()) for c in ("distinct", "total"))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from growthkit.llm.language_model import FOLLOWERS, Automaton, score_texts
+from growthkit.llm.language_model import BACKOFF, Automaton, score_texts
 from tests.llm.helpers import spaced_words
 
 # Made-up texts with a repeated row, a null text, a null id and a very long text.
@@ -48,16 +48,28 @@ def test_score_follows_the_automaton(spark):
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
     # Training: a 2, b 1, c 1, end 2; six tokens, four distinct ones.
     root = {"a": 0.2, "b": 0.1, "end": 0.2, "unknown": 0.4}
-    arc = lambda share, w: FOLLOWERS * share + (1 - FOLLOWERS) * root[w]
-    assert got[3] == pytest.approx(math.log10(arc(1, "a") * arc(1 / 2, "b") * arc(1, "end")))
+    step = lambda arc, state, shorter: (arc + BACKOFF * shorter) / (state + BACKOFF)
+    b_after_a = step(1, 2, root["b"])
+    end_after_b = step(1, 1, root["end"])
+    want = step(2, 2, root["a"]) * step(1, 2, b_after_a) * step(1, 1, end_after_b)
+    assert got[3] == pytest.approx(math.log10(want))
     # The unknown word is a state without arcs, so the next token is read in the root.
-    assert got[4] == pytest.approx(math.log10(arc(0, "unknown") * root["b"] * arc(1, "end")))
+    assert got[4] == pytest.approx(math.log10(step(0, 2, root["unknown"]) * root["b"] * end_after_b))
 
 
 def test_probabilities_of_a_state_sum_to_one():
-    counts, after = np.array([5, 3, 2, 0]), np.array([2, 0, 1, 0])  # the last stands for all unknown words
-    p = 10 ** Automaton(distinct=3, total=10).step(np.full(4, 3), after, counts)
-    assert p.sum() == pytest.approx(1)
+    counts, after, after_two = np.array([5, 3, 2, 0]), np.array([2, 0, 1, 0]), np.array([0, 0, 1, 0])
+    model = Automaton(distinct=3, total=10)  # the last count stands for all unknown words
+    one = model.step(np.full(4, 3), after, model.root(counts))
+    assert one.sum() == pytest.approx(1)
+    assert model.step(np.full(4, 1), after_two, one).sum() == pytest.approx(1)
+
+
+def test_context_counts_the_more_the_more_often_it_was_seen(spark):
+    rows = [(1, "x a b y c d " * 5_000, False), (2, "a b y c", True), (3, "x c b y", True)]
+    got = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[1].score / got[1].n_tokens > math.log10(0.99)  # every word is certain after its predecessor
+    assert got[2].score > got[3].score
 
 
 def test_empty_table(spark):
