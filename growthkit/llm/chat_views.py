@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthkit.operators.ranking import number_in_order
 from growthkit.sources.tables import read_table
 
-#: Turns that one example holds at most; longer dialogues continue in further examples.
+#: Turns that one example holds at most, besides repeated ones of the narrator; longer dialogues continue in further examples.
 TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 NARRATOR = "system"
@@ -43,9 +44,9 @@ def speaker_views(turns: DataFrame, turns_in_part: int = TURNS) -> DataFrame:
     ``text`` is the rendered part and ``learn`` lists the stretches (start and
     end, in characters) that the speaker said, each with its end mark.  The role
     ``system`` narrates: it keeps its role in every view and has no view of its
-    own.  A part holds the turns numbered from ``part * turns_in_part`` on, so a
-    dialogue of any length is rendered in bounded pieces; a speaker gets the
-    parts in which they speak.
+    own.  Each part holds the next ``turns_in_part`` turns of the dialogue, after
+    all that the narrator said in earlier parts.  Every speaker gets every part,
+    also those in which they are silent, so their parts make up the whole dialogue.
 
     A null role is the speaker "unknown", a null text is empty, and turns
     without number come first.  Rows that repeat all four columns count once;
@@ -54,17 +55,23 @@ def speaker_views(turns: DataFrame, turns_in_part: int = TURNS) -> DataFrame:
     """
     rows = turns.where("conv_id is not null").select(
         "conv_id",
-        F.coalesce("turn", F.lit(-1)).alias("turn"),
+        F.col("turn").cast("long").alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    placed = number_in_order(rows.distinct(), ["conv_id"], "turn", ["role", "text"], "place", turns_in_part).select(
+        "conv_id", F.floor((F.col("place") - 1) / turns_in_part).cast("int").alias("part"), "place", "role", "text"
+    )
+    long = placed.groupBy("conv_id").agg(F.max("part").alias("last")).where("last > 0")
+    narrated = placed.where(F.col("role") == NARRATOR).join(long, "conv_id").where("part < last")
+    again = narrated.withColumn("part", F.explode(F.sequence(F.col("part") + 1, F.col("last")))).select(placed.columns)
     parts = (
-        rows.distinct()
-        .groupBy("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_in_part).cast("int").alias("part"))
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+        placed.union(again)
+        .groupBy("conv_id", "part")
+        .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
     )
-    speakers = F.array_remove(F.array_distinct("turns.role"), NARRATOR)
-    views = parts.select("conv_id", "part", "turns", F.explode(speakers).alias("speaker"))
+    speakers = placed.where(F.col("role") != NARRATOR).select("conv_id", F.col("role").alias("speaker")).distinct()
+    views = parts.join(speakers, "conv_id")
     said = views.withColumn("said", F.transform("turns", _rendered))
     lengths = F.transform("said", lambda t: F.length(t["heading"]) + F.length(t["content"]))
     ends = F.aggregate(
