@@ -16,7 +16,7 @@ from growthkit.functions.numeric import (
     round_half_even,
     points,
 )
-from growthkit.functions.arrays import param_int, item_has_real_name, has_item_where
+from growthkit.functions.arrays import param_int, item_has_real_name
 
 __all__ = [
     "day_first_norm",
@@ -33,5 +33,4 @@ __all__ = [
     "points",
     "param_int",
     "item_has_real_name",
-    "has_item_where",
 ]

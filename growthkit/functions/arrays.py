@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +18,6 @@ def param_int(params: Column, key: str) -> Column:
     return F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)["value"]["int_value"]
 
 
-def has_item_where(items: Column, predicate: Callable[[Column], Column]) -> Column:
-    """True when some element of ``items`` satisfies ``predicate``."""
-    return F.exists(items, predicate)
-
-
 def item_has_real_name(items: Column) -> Column:
     """True when some item has a name that is not NULL, empty or 'not set'.
 

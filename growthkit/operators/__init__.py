@@ -11,15 +11,15 @@ from growthkit.operators.stats import (
     correlation_extremes,
     correlation_with,
     linear_fit,
-    exact_median,
 )
 from growthkit.operators.profile import (
     preview,
     schema_profile,
     describe,
     value_counts,
-    numeric_columns,
 )
+from growthkit.operators.published import publish, read_published, superseded
+from growthkit.operators.running import exact_quantiles, number_rows, running_totals
 from growthkit.operators.upsert import replace_partitions, read_partitioned
 
 __all__ = [
@@ -36,12 +36,16 @@ __all__ = [
     "correlation_extremes",
     "correlation_with",
     "linear_fit",
-    "exact_median",
     "preview",
     "schema_profile",
     "describe",
     "value_counts",
-    "numeric_columns",
+    "publish",
+    "read_published",
+    "superseded",
+    "exact_quantiles",
+    "number_rows",
+    "running_totals",
     "replace_partitions",
     "read_partitioned",
 ]

@@ -1,8 +1,8 @@
 """Dataset profiling: preview, shape and types, summary statistics, counts.
 
 Every profile is computed in a fixed number of passes over the table whatever
-its column count: one aggregation for all numeric columns, and one unpivot
-plus grouping for all text and boolean columns.
+its column count: numeric columns are stacked into one long column, as are text
+and boolean ones, and grouped by column name.
 """
 
 from __future__ import annotations
@@ -11,10 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    """Names of the numeric columns (booleans are not numeric here)."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+from growthkit.operators.running import exact_quantiles
 
 
 def _is_float(dtype: T.DataType) -> bool:
@@ -85,37 +82,31 @@ def describe(df: DataFrame) -> DataFrame:
     parts: list[DataFrame] = []
 
     if nums:
-        aggs = []
-        for i, f in enumerate(nums):
-            x = F.col(f"`{f.name}`").cast("double")
-            x = F.when(~F.isnan(x), x)
-            aggs += [
-                F.count(x).alias(f"c{i}"),
-                F.avg(x).alias(f"mean{i}"),
-                F.stddev_samp(x).alias(f"std{i}"),
-                F.min(x).alias(f"min{i}"),
-                F.max(x).alias(f"max{i}"),
-                F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            ]
-        row = df.agg(*aggs)
-        cells = [
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.col(f"c{i}").cast("long").alias("count"),
+        cells = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("double").alias("x")) for f in nums]
+        values = df.select(F.inline(F.array(*cells)))
+        x = F.when(~F.isnan("x"), F.col("x"))
+        stats = values.groupBy("column_name").agg(
+            F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"), F.max(x).alias("max"),
+        )
+        quartiles = exact_quantiles(values, ["column_name"], "x", [0.25, 0.5, 0.75], "q")
+        names = spark.createDataFrame([(f.name,) for f in nums], "column_name string")
+        parts.append(
+            names.join(stats, "column_name", "left").join(quartiles, "column_name", "left").select(
+                "column_name",
+                F.coalesce("count", F.lit(0)).cast("long").alias("count"),
                 F.lit(None).cast("long").alias("unique"),
                 F.lit(None).cast("string").alias("top"),
                 F.lit(None).cast("long").alias("freq"),
-                F.col(f"mean{i}").alias("mean"),
-                F.col(f"std{i}").alias("std"),
-                F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("p25"),
-                F.col(f"q{i}")[1].alias("p50"),
-                F.col(f"q{i}")[2].alias("p75"),
-                F.col(f"max{i}").alias("max"),
+                "mean",
+                "std",
+                "min",
+                F.col("q")[0].alias("p25"),
+                F.col("q")[1].alias("p50"),
+                F.col("q")[2].alias("p75"),
+                "max",
             )
-            for i, f in enumerate(nums)
-        ]
-        parts.append(row.select(F.inline(F.array(*cells))))
+        )
 
     if texts:
         long = df.select(

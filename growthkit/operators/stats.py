@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthkit.operators.running import exact_quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -91,16 +93,11 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
     ``q1``, ``median`` and ``q3`` are exact quantiles interpolated at position
     ``p*(n-1)``; whiskers end at the most extreme values within 1.5 inter-
-    quartile ranges of the box.  Exact quantiles hold each group's distinct
-    values in memory; use :func:`approx_quartiles` for groups too large for that.
+    quartile ranges of the box.  A group of any size is spread over many tasks.
     """
     vals = df.select(F.col(by), F.col(value).cast("double").alias("_v")).where(_finite(F.col("_v")))
-    q = vals.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col("_v"), list(QUARTILES)).alias("_q"),
-    ).select(
+    q = exact_quantiles(vals, [by], "_v", QUARTILES, "_q").select(
         F.col(by).alias("_g"),
-        "n",
         F.col("_q")[0].alias("q1"),
         F.col("_q")[1].alias("median"),
         F.col("_q")[2].alias("q3"),
@@ -109,7 +106,8 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr
     joined = vals.join(q, vals[by].eqNullSafe(q["_g"]))
-    return joined.groupBy("_g", "n", "q1", "median", "q3").agg(
+    return joined.groupBy("_g", "q1", "median", "q3").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min(F.when(F.col("_v") >= lo_fence, F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= hi_fence, F.col("_v"))).alias("whisker_high"),
     ).select(
@@ -149,11 +147,6 @@ def approx_quartiles(
     )
 
 
-def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One-row table with the exact interpolated median of ``col``."""
-    return df.agg(F.median(F.col(col).cast("double")).alias("median"))
-
-
 def _sql_name(c: str) -> str:
     return "`" + c.replace("`", "``") + "`"
 

@@ -4,8 +4,8 @@ The input is any table with one row per person and the columns ``row_id``,
 ``survived`` (0/1), ``alive`` ('yes'/'no'), ``class``, ``age``, ``sibsp``,
 ``parch``, ``alone``, ``deck`` and ``embark_town``.  Percentages are rounded to
 one place with halves to even, the rounding of the notebooks these reports
-replace.  Every breakdown is one grouping pass; the four segment dimensions
-are combined by a union instead of separate scans per dimension.
+replace.  Every breakdown is one grouping pass, also the one over four segment
+dimensions at once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthkit.functions.numeric import round_half_even
+from growthkit.operators.running import exact_quantiles
 
 UNKNOWN = "Unknown"
 CLASSES = ("First", "Second", "Third")
@@ -62,8 +63,8 @@ def _filled(passengers: DataFrame, col: str) -> Column:
     The median is a scalar subquery: Spark computes it once and uses the
     value in every task, with no join.
     """
-    med = passengers.select(F.median(F.col(col).cast("double"))).scalar()
-    return F.coalesce(F.col(col).cast("double"), med)
+    median = exact_quantiles(passengers.select(col), [], col, [0.5], "q").select(F.col("q")[0]).scalar()
+    return F.coalesce(F.col(col).cast("double"), median)
 
 
 def median_impute(passengers: DataFrame, col: str = "age") -> DataFrame:
@@ -97,12 +98,17 @@ def _with_band(passengers: DataFrame) -> DataFrame:
     return filled.withColumn("age_category", band_label(F.col("age_filled")))
 
 
+def _mortality_pct() -> Column:
+    """Percentage of a group's rows that are deaths (alive 'no')."""
+    dead = F.count_if(F.col("alive") == "no")
+    return round_half_even(dead / F.count(F.lit(1)) * 100, 1).alias("mortality_pct")
+
+
 def mortality_by(df: DataFrame, col: str) -> DataFrame:
     """Rows, deaths (alive 'no') and mortality percentage per value of ``col``."""
     return (
         df.groupBy(col)
-        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("alive") == "no").alias("dead"))
-        .withColumn("mortality_pct", round_half_even(F.col("dead") / F.col("total") * 100, 1))
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("alive") == "no").alias("dead"), _mortality_pct())
         .orderBy(F.col("mortality_pct").desc(), F.col(col).asc())
     )
 
@@ -178,19 +184,24 @@ def pivot_deck_class(passengers: DataFrame, classes: Sequence[str] = CLASSES) ->
     return mortality_pivot(passengers.withColumn("deck", F.coalesce(F.col("deck"), F.lit(UNKNOWN))), "deck", classes)
 
 
-def worst_segments(breakdowns: dict[str, DataFrame]) -> DataFrame:
+def worst_segments(passengers: DataFrame) -> DataFrame:
     """The segment with the highest mortality per dimension, ties to the smallest text.
 
-    ``breakdowns`` maps a dimension name to its :func:`mortality_by` table.
+    The dimensions are those of :func:`by_age`, :func:`by_class`, :func:`by_deck`
+    and :func:`by_relatives`.  Each passenger gives one row per dimension, so all
+    of them are counted in one pass over the table.
     """
-    parts = [
-        df.select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("segment"), "mortality_pct")
-        for dim, df in breakdowns.items()
-    ]
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    best = allrows.groupBy("dimension").agg(
-        F.min(F.struct((-F.col("mortality_pct")).alias("neg"), F.col("segment"))).alias("b")
+    relatives = (F.col("sibsp") + F.col("parch")).cast("int")
+    segments = {
+        "age_category": band_label(_filled(passengers, "age")),
+        "class": F.col("class"),
+        "deck": F.coalesce(F.col("deck"), F.lit(UNKNOWN)),
+        "relatives_category": capped_label(relatives),
+    }
+    cells = [F.struct(F.lit(d).alias("dimension"), s.alias("segment")) for d, s in segments.items()]
+    rows = passengers.select("alive", F.inline(F.array(*cells)))
+    counts = rows.where("dimension <> 'class' OR segment IS NOT NULL").groupBy("dimension", "segment").agg(_mortality_pct())
+    worst = F.min(F.struct((-F.col("mortality_pct")).alias("neg"), "segment")).alias("w")
+    return counts.groupBy("dimension").agg(worst).select(
+        "dimension", "w.segment", (-F.col("w.neg")).alias("mortality_pct")
     )
-    return best.select("dimension", F.col("b.segment").alias("segment"), (-F.col("b.neg")).alias("mortality_pct"))
