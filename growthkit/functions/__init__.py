@@ -15,8 +15,10 @@ from growthkit.functions.numeric import (
     round_ratio_half_up,
     round_half_even,
     points,
+    erfc,
+    two_sided_p,
 )
-from growthkit.functions.arrays import param_int, item_has_real_name
+from growthkit.functions.arrays import first_param, param_int, item_has_real_name
 
 __all__ = [
     "day_first_norm",
@@ -31,6 +33,9 @@ __all__ = [
     "round_ratio_half_up",
     "round_half_even",
     "points",
+    "erfc",
+    "two_sided_p",
+    "first_param",
     "param_int",
     "item_has_real_name",
 ]

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 PLACEHOLDER_ITEM_NAME = "not set"
 
 
-def param_int(params: Column, key: str) -> Column:
-    """``int_value`` of the first parameter whose key is exactly ``key``.
+def first_param(params: Column, key: str) -> Column:
+    """The value of the first parameter whose key is exactly ``key``, with its slots.
 
     Keys may repeat or be absent: the first match wins and an absent key gives
     NULL (``get`` returns NULL past the end instead of failing).
     """
-    return F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)["value"]["int_value"]
+    return F.get(F.filter(params, lambda p: p["key"] == F.lit(key)), 0)["value"]
+
+
+def param_int(params: Column, key: str) -> Column:
+    """``int_value`` of the first parameter whose key is exactly ``key``."""
+    return first_param(params, key)["int_value"]
 
 
 def item_has_real_name(items: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,33 @@ def round_half_even(x: Column, places: int = 1) -> Column:
 def points(condition: Column, value: float) -> Column:
     """``value`` when the condition holds, else 0; a missing test earns 0."""
     return F.when(condition, F.lit(value)).otherwise(F.lit(0))
+
+
+#: Step of the trapezoidal rule in :func:`erfc`; its relative error is about exp(-(pi / step) ** 2).
+_STEP = 0.5
+
+
+def erfc(x: Column) -> Column:
+    """Complementary error function for ``x >= 0``, right to about 14 digits, also far out.
+
+    Spark has none.  Small values use the power series of erf.  Others use the
+    trapezoidal rule on ``erfc(x) = 2x/pi * exp(-x^2) * integral of exp(-t^2) / (t^2 + x^2)``,
+    which converges so fast that 13 terms are enough, with the correction for the
+    pole of the integrand near the axis.
+    """
+    square = x * x
+    series = F.lit(0.0)
+    for n in range(14, -1, -1):
+        series = series * square + (-1) ** n / (math.factorial(n) * (2 * n + 1))
+    near = 1 - series * x * (2 / math.sqrt(math.pi))
+    total = 1 / (2 * square)
+    for k in range(1, 14):
+        total = total + math.exp(-((k * _STEP) ** 2)) / (square + (k * _STEP) ** 2)
+    pole = F.when(x < math.pi / _STEP, 2 / (F.exp(x * (2 * math.pi / _STEP)) - 1)).otherwise(0.0)
+    far = total * F.exp(-square) * x * (2 * _STEP / math.pi) - pole
+    return F.when(x < 0.5, near).otherwise(far)
+
+
+def two_sided_p(z: Column) -> Column:
+    """Probability that a standard normal value lies at least as far from 0 as ``z``."""
+    return erfc(F.abs(z) / math.sqrt(2))

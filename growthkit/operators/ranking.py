@@ -91,10 +91,12 @@ def number_in_order(
     Here each key's rows are cut into chunks of ``chunk_width`` units of
     ``ts_col`` (NULLs first, as one chunk).  Rows are numbered inside their
     (key, chunk) and shifted by the row count of the key's earlier chunks.
-    The chunk counts and offsets have one row per (key, chunk) and reuse the
-    numbering's partitioning, so the rows are shuffled once.  Keys must not
-    be NULL; ``ts_col`` must be integral (epoch units).  The result equals
-    ``row_number()`` over ``partitionBy(keys).orderBy(ts_col, *tie_cols)``.
+    The chunk counts and offsets have one row per (key, chunk).  All steps are
+    native expressions, and ``df`` is computed twice: once for the numbers and
+    once for the counts.  :func:`growthkit.operators.running.number_rows` reads
+    it once.  Keys must not be NULL; ``ts_col`` must be integral (epoch units).
+    The result equals ``row_number()`` over
+    ``partitionBy(keys).orderBy(ts_col, *tie_cols)``.
     """
     if chunk_width < 1:
         raise ValueError("chunk_width must be at least 1")

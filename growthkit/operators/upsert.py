@@ -24,14 +24,17 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def empty_partitions(df: DataFrame, path: str, partition_col: str, delivered: DataFrame) -> None:
+def empty_partitions(
+    df: DataFrame, path: str, partition_col: str, delivered: DataFrame, schema: T.StructType | str
+) -> None:
     """Empty the saved partitions that were ``delivered`` but have no row in ``df``.
 
-    ``delivered`` has one column of partition values.  Only partition values
-    pass through the Spark driver; each partition is overwritten with no rows.
+    ``delivered`` has one column of partition values and ``schema`` is that of
+    the saved table, which may have no rows yet.  Only partition values pass
+    through the Spark driver; each partition is overwritten with no rows.
     """
     spark = df.sparkSession
-    saved = spark.read.parquet(path)
+    saved = spark.read.schema(schema).parquet(path)
     value = F.col(partition_col).cast("string")
     days = saved.select(value.alias("day")).distinct()
     for other, how in ((delivered.toDF(partition_col), "left_semi"), (df, "left_anti")):

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.functions.numeric import int_div, round_ratio_half_up, safe_ratio
+from growthkit.operators.published import publish
 from growthkit.operators.upsert import read_partitioned, replace_partitions, empty_partitions
-from growthkit.session import dataset_dir, fresh_dir
+from growthkit.session import dataset_dir
 from growthkit.sources.tables import read_table
 
 FACEBOOK, GOOGLE = "Facebook", "Google"
@@ -152,7 +153,7 @@ def upsert_channel_performance(
     picked = rows.join(wanted, rows["ad_date"].eqNullSafe(wanted["_d"]), "left_semi")
     fresh = _performance(picked)
     replace_partitions(fresh, table_path, "ad_date")
-    empty_partitions(picked, table_path, "ad_date", wanted)
+    empty_partitions(picked, table_path, "ad_date", wanted, PERFORMANCE_SCHEMA)
 
 
 def campaign_daily_report(fb: DataFrame) -> DataFrame:
@@ -233,10 +234,9 @@ def channel_performance_upsert_job(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def campaign_daily_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and save the daily campaign report; returns the saved rows."""
-    path = fresh_dir(spark, base_dir, "ads_campaign_daily_report")
-    campaign_daily_report(_fb(spark, base_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Build and publish the daily campaign report; returns the saved rows."""
+    path = dataset_dir(spark, base_dir, "ads_campaign_daily_report")
+    return publish(campaign_daily_report(_fb(spark, base_dir)), path)
 
 
 # ---------------------------------------------------------------- SQL stating each result
@@ -278,19 +278,6 @@ SELECT *, ({_ROUND2.format(n='total_value', d='total_spend')})::DECIMAL(38,2) AS
 FROM ({_KPI_SUMS}) s
 """
 
-ADS_CHANNEL_PERFORMANCE_SQL = """
-SELECT ad_date, media_source, campaign_name, adset_name,
-       SUM(spend)::BIGINT AS total_spend, SUM(impressions)::BIGINT AS total_impressions,
-       SUM(clicks)::BIGINT AS total_clicks, SUM(value)::BIGINT AS total_value
-FROM (
-  SELECT ad_date, 'Facebook Ads' AS media_source, campaign_name, adset_name, spend, impressions, clicks, value
-  FROM fb_ads_daily
-  UNION ALL
-  SELECT ad_date, 'Google Ads', campaign_name, NULL, spend, impressions, clicks, value FROM google_ads_daily
-) u
-GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3
-"""
-
 ADS_CAMPAIGN_DAILY_REPORT_SQL = """
 SELECT ad_date, campaign_name, SUM(spend)::DOUBLE AS total_spend, SUM(impressions)::BIGINT AS total_impressions,
        SUM(clicks)::BIGINT AS total_clicks, SUM(value)::DOUBLE AS total_value,

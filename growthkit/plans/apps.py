@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from growthkit.functions.dates import week_monday
 from growthkit.functions.numeric import clamp, points
 from growthkit.operators.profile import describe, preview, schema_profile
+from growthkit.operators.published import publish
 from growthkit.operators.ranking import first_per_key
-from growthkit.session import fresh_dir
+from growthkit.session import dataset_dir
 from growthkit.sources.tables import read_table
 
 # Fill value for a missing education level ("secondary").
@@ -169,21 +170,18 @@ def audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scoring_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole scoring job: saves the scored applications, the audit row and the
+    """Whole scoring job: publishes the scored applications, the audit row and the
     weekly table, and returns the weekly table as saved.
 
-    The scored table is written once and read back for the audit and the
-    weekly rating, so the clean-enrich-score lineage runs a single time.
+    Applications are cleaned and scored once.  The audit and the weekly rating
+    read the saved rows; an application stands there once for each listing of
+    its industry, so the audit counts every ``row_id`` once.
     """
-    apps = _apps(spark, base_dir)
-    cleaned = clean(apps)
-    scored_path = fresh_dir(spark, base_dir, "apps_scored")
-    score(enrich(cleaned, read_table(spark, base_dir, "industries"))).write.mode("overwrite").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    audit(apps, cleaned, scored).write.mode("overwrite").parquet(fresh_dir(spark, base_dir, "apps_audit"))
-    weekly_path = fresh_dir(spark, base_dir, "apps_weekly_rating")
-    weekly_rating(accepted(scored)).write.mode("overwrite").parquet(weekly_path)
-    return spark.read.parquet(weekly_path).orderBy("week_start")
+    scored = publish(_scored(spark, base_dir), dataset_dir(spark, base_dir, "apps_scored"))
+    checks = audit(_apps(spark, base_dir), scored.dropDuplicates(["row_id"]), scored)
+    publish(checks, dataset_dir(spark, base_dir, "apps_audit"))
+    weekly = publish(weekly_rating(accepted(scored)), dataset_dir(spark, base_dir, "apps_weekly_rating"))
+    return weekly.orderBy("week_start")
 
 
 def preview_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -36,11 +36,15 @@ def read_web_shards(
 def write_web_shards(df: DataFrame, table_dir: str) -> None:
     """Write events partitioned by shard day, replacing only the days present.
 
-    No shuffle by day: a day may hold a large share of all rows, so every task
-    writes its own rows of each day (Spark sorts them by day within the task).
+    Rows are brought together by day first, in pieces of about
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: a large day is cut into
+    several files, each written by a task of its own, and small days get one
+    file each, unless they are dealt to the same partition as a large one.  The
+    number of files thus follows the data, not tasks times days.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
         .parquet(table_dir)
@@ -64,5 +68,7 @@ def load_web_events(
     events = shard_range(read_table(spark, source_dir, "web_events"), start, end)
     write_web_shards(events, table_dir)
     saved = shard_range(spark.read.schema(SCHEMAS["web_events"]).parquet(table_dir), start, end)
-    empty_partitions(events, table_dir, "event_date", saved.select("event_date").distinct())
+    empty_partitions(
+        events, table_dir, "event_date", saved.select("event_date").distinct(), SCHEMAS["web_events"]
+    )
     return read_web_shards(spark, table_dir, start, end)

@@ -14,8 +14,6 @@ CASES = [
     (ads.row_romi_job, ads.ADS_ROW_ROMI_SQL),
     (ads.campaign_kpis_job, ads.ADS_CAMPAIGN_KPIS_SQL),
     (ads.campaign_kpis_standard_job, ads.ADS_CAMPAIGN_KPIS_STANDARD_SQL),
-    (ads.channel_performance_job, ads.ADS_CHANNEL_PERFORMANCE_SQL),
-    (ads.channel_performance_upsert_job, ads.ADS_CHANNEL_PERFORMANCE_SQL),
     (ads.campaign_daily_report_job, ads.ADS_CAMPAIGN_DAILY_REPORT_SQL),
     (romi.per_row_job, romi.ROMI_PER_ROW_SQL),
     (romi.daily_rolling_job, romi.ROMI_DAILY_ROLLING_SQL),
@@ -184,3 +182,39 @@ def test_upsert_is_idempotent_and_replaces_whole_days(spark, tmp_path):
     ads.upsert_channel_performance(changed, google, path, spark.createDataFrame([(d1,)], "ad_date date"))
     spends = {(r[0], r[1]): r[4] for r in table()}
     assert spends[(d1, "Facebook Ads")] == 50 and spends[(d2, "Facebook Ads")] == 7 and spends[(None, "Facebook Ads")] == 9
+
+
+@pytest.fixture
+def two_networks(spark):
+    d1, d2 = dt.date(2021, 1, 1), dt.date(2021, 1, 3)
+    fb = _fb(spark, [(d1, 1, "c", 1, "a", 5, 10, 1, 1, 0, 2, None), (d1, 1, "c", 1, "a", 5, 10, 1, 1, 0, 2, None),
+                     (d1, 1, "c", 2, None, 1, 1, 1, 1, 0, 1, None), (None, 2, "e", 3, "b", 7, 8, 9, 6, 5, 4, None)])
+    google = spark.createDataFrame([(d1, "c", 3, 4, 9, 2, 0, 6, None), (d2, None, 1, 1, 1, 1, 0, 1, None)],
+                                   "ad_date date, campaign_name string, spend long, impressions long, reach long, "
+                                   "clicks long, leads long, value long, url_parameters string")
+    want = {(d1, "Facebook Ads", "c", "a", 10, 20, 2, 4), (d1, "Facebook Ads", "c", None, 1, 1, 1, 1),
+            (None, "Facebook Ads", "e", "b", 7, 8, 6, 4), (d1, "Google Ads", "c", None, 3, 4, 2, 6),
+            (d2, "Google Ads", None, None, 1, 1, 1, 1)}
+    return fb, google, want
+
+
+def test_performance_of_both_networks(two_networks):
+    fb, google, want = two_networks
+    got = rows_of_spark(ads.channel_performance(fb, google))
+    assert len(got) == 5 and set(got) == want
+
+
+def test_performance_delivered_in_two_waves(spark, two_networks, tmp_path):
+    fb, google, want = two_networks
+    fb.write.parquet(str(tmp_path / "in" / "fb_ads_daily.parquet"))
+    google.write.parquet(str(tmp_path / "in" / "google_ads_daily.parquet"))
+    got = rows_of_spark(ads.channel_performance_upsert_job(spark, str(tmp_path / "in")))
+    assert len(got) == 5 and set(got) == want
+
+
+def test_a_first_delivery_without_rows_leaves_an_empty_table(spark, two_networks, tmp_path):
+    fb, google, _ = two_networks
+    path = str(tmp_path / "perf")
+    dates = spark.createDataFrame([(dt.date(2022, 1, 1),)], "ad_date date")
+    ads.upsert_channel_performance(fb, google, path, dates)
+    assert spark.read.schema(ads.PERFORMANCE_SCHEMA).parquet(path).collect() == []
