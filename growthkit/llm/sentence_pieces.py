@@ -29,7 +29,9 @@ from growthkit.sources.tables import read_table
 MARK = "▁"
 UNIGRAM, BYTE_PAIRS = 1, 2
 #: Text whose marked words are encoded together; more text shares more words.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
+#: Answers that a model remembers about pairs of pieces.
+KNOWN_PAIRS = 200_000
 MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -69,6 +71,8 @@ class PieceModel:
         """Whether merging the joined text of two pieces ends with just these two."""
         known = self.apart.get((left, right))
         if known is None:
+            if len(self.apart) >= KNOWN_PAIRS:
+                self.apart.clear()
             known = self.apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
         return known
 
@@ -211,7 +215,8 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, check: bool
 
     Null and empty texts get an empty list.  An existing piece_ids column is
     replaced.  With ``check``, ``restored`` tells whether decoding the ids gives
-    the text back (null counts as empty).  ``model_path`` defaults to the
+    the text back (null counts as empty).  Pieces write a blank as U+2581, so a
+    text with that character comes back with a blank in its place.  ``model_path`` defaults to the
     byte-pair model in the folder that TOKENIZER_DIR names.
     """
     content = docs.sparkSession.sparkContext.broadcast(_model_content(model_path))
@@ -226,8 +231,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, check: bool
                 ids = encode_texts(model, part["text"])
                 arrays = [*part.columns, ids]
                 if check:
-                    plain = pc.replace_substring(pc.fill_null(part["text"], ""), MARK, " ")
-                    arrays.append(pc.equal(decode_ids(model, ids), plain.cast(pa.string())))
+                    arrays.append(pc.equal(decode_ids(model, ids), pc.fill_null(part["text"], "").cast(pa.string())))
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return docs.mapInArrow(encode, schema)

@@ -64,3 +64,5 @@ def test_documents_keep_their_columns(spark):
     decoded = decode_documents(encoded.drop("text", "restored"))
     assert sorted(r.text for r in decoded.collect()) == ["", "Hi  there", "Hi  there"]
     assert encode_documents(docs.where("false")).count() == 0
+    marked = spark.createDataFrame([("a▁b",), ("a b",)], "text string")
+    assert {r.text: r.restored for r in encode_documents(marked, check=True).collect()} == {"a▁b": False, "a b": True}
