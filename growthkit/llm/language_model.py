@@ -3,10 +3,10 @@
 Every word, and every pair of successive words, seen in training is a state.  A
 state has one arc for each word that followed it in training, and a failure arc
 to the state that remembers one word less: from a pair to its second word, from
-a word to the root, where every word has an arc with its own probability.  The
-more often a state was seen, the less of its probability goes to the failure
-arc.  Reading a text starts in the state of a text's end, follows one arc per
-token, after as many failure arcs as it takes, and sums the log-probabilities.
+a word to the root, where every word has an arc.  The more often a state was
+seen, the less of its probability goes to the failure arc.  Reading a text starts
+in the state of a text's end, follows one arc per token, after as many failure
+arcs as it takes, and sums the log-probabilities.
 
 The automaton of a large corpus is as large as the corpus.  Each block of
 documents therefore receives exactly the part that its texts can reach.
@@ -14,13 +14,16 @@ documents therefore receives exactly the part that its texts can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
-from growthkit.llm.words import follow, split_words
+from growthkit.llm.lookup import to_keys, with_corpus_figures
+from growthkit.llm.words import follow, slices, split_words
 from growthkit.sources.tables import read_table
 
 #: Stands for the end of a text, and for the state before its first word.
@@ -34,30 +37,41 @@ SCHEMA = (
 )
 
 
+@dataclass
 class Automaton:
-    """The states and arcs that the tokens of some texts need.
+    """The arcs that the tokens of some texts can take, by how often they were seen in training.
 
-    Each state is given by how often it was seen in the training texts, and
-    each arc by how often its token followed there.
+    For every token, ``word``, ``pair`` and ``triple`` count the arcs that read it
+    from the root, from the word before it and from the two words before it, and
+    ``state`` and ``long_state`` count those two states.  Zero means that there is
+    no such arc or state.  ``total`` and ``distinct`` number the training tokens.
     """
 
-    def __init__(self, distinct: int, total: int, backoff: float = BACKOFF):
-        self.distinct, self.total, self.backoff = distinct, total, backoff
-
-    def root(self, word: np.ndarray) -> np.ndarray:
-        """Probability of each token in the root state.
+    word: np.ndarray
+    pair: np.ndarray
+    triple: np.ndarray
+    state: np.ndarray
+    long_state: np.ndarray
+    total: int
+    distinct: int
 
-        Of ``total + distinct`` parts, a known token has its count, and all
-        unknown ones together have as many as there are distinct known ones.
-        """
-        return np.where(word > 0, word, max(self.distinct, 1)) / max(self.total + self.distinct, 1)
+    def root_weights(self) -> np.ndarray:
+        """Probability of each token in the root; an unknown word weighs half as much as one seen once."""
+        return (self.word + 1) / (self.total + self.distinct + 1)
 
-    def step(self, state: np.ndarray, arc: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of each token in a state, from that in the state behind its failure arc.
+    def walk(self) -> np.ndarray:
+        """The weight (log10) of the arcs that reading each token takes.
 
-        A state that was never seen has only its failure arc.
+        The state that a token is read in is the longest one that the tokens
+        before it lead to: two words if that pair is a state, else one, else none.
+        It depends on nothing further back, so all texts are walked at once.
         """
-        return (arc + self.backoff * shorter) / (state + self.backoff)
+        root = self.root_weights()
+        short = (self.pair + BACKOFF * root) / (self.state + BACKOFF)
+        long = (self.triple + BACKOFF * short) / (self.long_state + BACKOFF)
+        fail, fail_long = (np.log10(BACKOFF / (n + BACKOFF)) for n in (self.state, self.long_state))  # 0 without a state
+        from_word = np.where(self.pair > 0, np.log10(short), fail + np.log10(root))
+        return np.where(self.triple > 0, np.log10(long), fail_long + from_word)
 
 
 def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -71,32 +85,42 @@ def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     learn = np.repeat(~table["held_out"].to_numpy(), np.diff(ends, prepend=0)).astype(np.int64)
     whole = learn.copy()
     triples[starts], whole[starts] = pairs[starts], 0  # a text's first token has one predecessor only
-    keys = np.concatenate([to_keys(tokens) | np.uint64(1), to_keys(np.concatenate([pairs, triples])) & ~np.uint64(1)])
-    return keys, np.concatenate([learn, learn, whole]), ends
-
-
-def _scored(table: pa.Table, ends: np.ndarray, known: Figures) -> pa.Table:
-    word, pair, triple = np.split(known.values, 3)
-    starts = np.concatenate([[0], ends[:-1]])
-    before = np.concatenate([[0], word[:-1]])
-    before[starts] = word[ends - 1]  # a text begins in the state of a text's end
-    before_two = np.concatenate([[0], pair[:-1]])
-    before_two[starts] = triple[starts] = 0
-    model = Automaton(known.distinct, known.total)
-    arcs = np.log10(model.step(before_two, triple, model.step(before, pair, model.root(word))))
-    base = np.log10((word + 1) / (known.total + known.distinct + 1))
-    n = len(ends)
-    return pa.table(
-        {
-            "doc_id": table["doc_id"],
-            "held_out": table["held_out"],
-            "n_tokens": pa.array(ends - starts, pa.int64()),
-            "n_known": pa.array(np.add.reduceat((word > 0).astype(np.int64), starts), pa.int64()),
-            "train_tokens": pa.array(np.full(n, known.total), pa.int64()),
-            "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(arcs, starts),
-        }
-    )
+    return to_keys(np.concatenate([tokens, pairs, triples])), np.concatenate([learn, learn, whole]), ends
+
+
+def _scored(total: int, distinct: int):
+    """Function that scores a block's texts with the counts of their tokens, pairs and triples."""
+
+    def scores(table: pa.Table, ends: np.ndarray, known: np.ndarray) -> pa.Table:
+        word, pair, triple = np.split(known, 3)
+        starts = np.concatenate([[0], ends[:-1]])
+        state = np.concatenate([[0], word[:-1]])
+        state[starts] = word[ends - 1]  # a text begins in the state of a text's end
+        long_state = np.concatenate([[0], pair[:-1]])
+        long_state[starts] = triple[starts] = 0
+        model = Automaton(word, pair, triple, state, long_state, total, distinct)
+        return pa.table(
+            {
+                "doc_id": table["doc_id"],
+                "held_out": table["held_out"],
+                "n_tokens": pa.array(ends - starts, pa.int64()),
+                "n_known": pa.array(np.add.reduceat((word > 0).astype(np.int64), starts), pa.int64()),
+                "train_tokens": pa.array(np.full(len(ends), total), pa.int64()),
+                "base_score": np.add.reduceat(np.log10(model.root_weights()), starts),
+                "score": np.add.reduceat(model.walk(), starts),
+            }
+        )
+
+    return scores
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct tokens of each slice of text, by key, and their counts."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            tokens, counts = np.unique(to_keys(split_words(part["text"]).hashes), return_counts=True)
+            tokens, counts = np.append(tokens, to_keys(END)), np.append(counts, len(part))
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -107,14 +131,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
     text.  A null text counts as empty, so its only token is the end; a null
     held_out counts as false.  Repeated rows are scored, and learned from, as
     often as they stand there.  Without training rows every token is unknown.
-    ``base_score`` is the add-one unigram log-probability for comparison.
+    An unknown word is half as likely as one seen once in training, so texts of
+    invented words score far below others.  ``base_score`` is
+    the add-one unigram log-probability for comparison.
     """
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("held_out", F.lit(False)).alias("held_out"),
     )
-    return with_corpus_figures(texts, _counted, _scored, SCHEMA)
+    tokens = texts.where("NOT held_out").select("text").mapInArrow(_tokens, "token long, n long")
+    size = tokens.groupBy("token").agg(F.sum("n").alias("n")).agg(F.sum("n").alias("total"), F.count("*").alias("distinct")).first()
+    return with_corpus_figures(texts, _counted, _scored(size["total"] or 0, size["distinct"]), SCHEMA)
 
 
 def corpus_scores_job(spark: SparkSession, base_dir: str) -> DataFrame:

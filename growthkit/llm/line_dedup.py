@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
+from growthkit.llm.lookup import to_keys, with_corpus_figures
 from growthkit.llm.words import Words, follow, mix, split_words, text_bytes
 from growthkit.sources.tables import read_table
 
@@ -121,12 +121,12 @@ def _functions(columns: list[str], line_words: int, passage_words: int):
         digests = np.concatenate([np.empty(0, np.uint64), *(u.digests for u in found[3])])
         return digests, np.concatenate([ranks[:0], *(ranks[u.text] for u in found[3])]), found
 
-    def use(table: pa.Table, found: tuple, owner: Figures) -> pa.Table:
+    def use(table: pa.Table, found: tuple, owner: np.ndarray) -> pa.Table:
         ranks = table["rank"].to_numpy()
         data, bounds, words, both = found
         lost = np.zeros(len(words.hashes) + 1, np.int64)
         if both:
-            for units, owners in zip(both, np.split(owner.values, [len(both[0].text)]), strict=True):
+            for units, owners in zip(both, np.split(owner, [len(both[0].text)]), strict=True):
                 gone = units.repeated(owners, ranks)
                 np.add.at(lost, units.first[gone], 1)
                 np.add.at(lost, units.last[gone], -1)

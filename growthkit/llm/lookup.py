@@ -12,7 +12,6 @@ document.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
@@ -24,28 +23,15 @@ from pyspark.sql.types import StructType
 #: Bits of an n-gram key; the upper ones choose the range that sums it.
 KEY_BITS = 56
 #: Text in a block, about, at most; a task holds the words of one block at a time.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Blocks for each shuffle partition at least, so that small inputs keep all tasks busy.
 BLOCKS = 2
 
 
-@dataclass
-class Figures:
-    """Corpus-wide figures for a block's items, in their order.
-
-    ``distinct`` and ``total`` are the number of all keys of the corpus whose
-    lowest bit is set and whose figure is above zero, and the sum of those.
-    """
-
-    values: np.ndarray
-    distinct: int
-    total: int
-
-
 #: Gives the key and the block's own figure (int64) of every item, and whatever ``Use`` needs besides.
 Items = Callable[[pa.Table], tuple[np.ndarray, np.ndarray, Any]]
-#: Gives result rows from a block, what came with its items, and their corpus-wide figures.
-Use = Callable[[pa.Table, Any, Figures], pa.Table]
+#: Gives result rows from a block, what came with its items, and their corpus-wide figures, in their order.
+Use = Callable[[pa.Table, Any, np.ndarray], pa.Table]
 
 
 def to_keys(hashes: np.ndarray) -> np.ndarray:
@@ -53,26 +39,36 @@ def to_keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - KEY_BITS)
 
 
+def _squeeze(values: np.ndarray, width: int) -> bytes:
+    """64-bit values by byte position, compressed: the upper bytes of keys and figures hardly change."""
+    planes = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T.tobytes()
+    return len(values).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _stretch(data: bytes, width: int) -> np.ndarray:
+    size = int.from_bytes(data[:8], "big")
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
+    out = np.zeros((size, 8), np.uint8)
+    out[:, 8 - width :] = planes.T
+    return out.view(">u8").ravel()
+
+
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys by byte position, so that the slowly changing upper bytes compress away."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BITS // 8 :].T.tobytes()
+    """Sorted keys in little space."""
+    return _squeeze(keys, KEY_BITS // 8)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    width = KEY_BITS // 8
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, 8 - width :] = planes.T
-    return out.view(">u8").ravel().astype(np.uint64)
+    return _stretch(data, KEY_BITS // 8).astype(np.uint64)
 
 
 def pack_figures(values: np.ndarray) -> bytes:
-    """Figures (int64) by byte position: most are small, so that all bytes but the lowest compress away."""
-    return values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Figures (int64) in little space; most of them are small."""
+    return _squeeze(values.view(np.uint64), 8)
 
 
 def unpack_figures(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+    return _stretch(data, 8).astype(np.uint64).view(np.int64)
 
 
 def grouped(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,7 +90,8 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
     Figures of a key from several blocks are summed, or with ``least`` the
     smallest is taken.  ``use`` also gets the column ``block``.  The number of
     blocks, and of ranges, follows the bytes in the column ``text``, which are
-    summed first.
+    summed first.  A block sends a row only to ranges in which it has a key, so
+    there are never more rows than keys.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -108,14 +105,14 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
     def questions(table: pa.Table) -> pa.Table:
         keys, values, _ = items(table)
         keys, values, _ = grouped(keys, values, combine)
-        cuts = [0, *np.searchsorted(keys, limits).tolist(), len(keys)]
-        spans = list(zip(cuts[:-1], cuts[1:], strict=True))
+        cuts = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
+        filled = np.flatnonzero(np.diff(cuts))
         return pa.table(
             {
-                "span": pa.array(range(ranges), pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * ranges, pa.int32()),
-                "keys": pa.array([pack(keys[a:b]) for a, b in spans], pa.binary()),
-                "figures": pa.array([pack_figures(values[a:b]) for a, b in spans], pa.binary()),
+                "span": pa.array(filled.astype(np.int32)),
+                "block": pa.array([table["block"][0].as_py()] * len(filled), pa.int32()),
+                "keys": pa.array([pack(keys[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary()),
+                "figures": pa.array([pack_figures(values[cuts[i] : cuts[i + 1]]) for i in filled], pa.binary()),
             }
         )
 
@@ -123,26 +120,15 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
         asked = [unpack(k.as_py()) for k in table["keys"]]
         values = np.concatenate([unpack_figures(f.as_py()) for f in table["figures"]])
         keys, values, where = grouped(np.concatenate(asked), values, combine)
-        odd = values[(keys & np.uint64(1)) == 1]
         figures = [pack_figures(f) for f in np.split(values[where], np.cumsum([len(k) for k in asked])[:-1])]
-        return pa.table(
-            {
-                "span": table["span"],
-                "block": table["block"],
-                "figures": pa.array(figures, pa.binary()),
-                "distinct": pa.array([int((odd > 0).sum())] * len(asked), pa.int64()),
-                "total": pa.array([int(odd[odd > 0].sum())] * len(asked), pa.int64()),
-            }
-        )
+        return pa.table({"span": table["span"], "block": table["block"], "figures": pa.array(figures, pa.binary())})
 
     def results(table: pa.Table, told: pa.Table) -> pa.Table:
         told = told.sort_by("span")
-        values = np.concatenate([unpack_figures(f.as_py()) for f in told["figures"]])
+        values = np.concatenate([np.empty(0, np.int64), *(unpack_figures(f.as_py()) for f in told["figures"])])
         keys, own, more = items(table)
-        where = grouped(keys, own, combine)[2]
-        distinct, total = (sum(told[c].to_pylist()) for c in ("distinct", "total"))
-        return use(table, more, Figures(values[where], distinct, total))
+        return use(table, more, values[grouped(keys, own, combine)[2]])
 
     asked = blocks.groupBy("block").applyInArrow(questions, "span int, block int, keys binary, figures binary")
-    told = asked.groupBy("span").applyInArrow(answers, "span int, block int, figures binary, distinct long, total long")
+    told = asked.groupBy("span").applyInArrow(answers, "span int, block int, figures binary")
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(results, schema)

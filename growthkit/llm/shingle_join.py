@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthkit.llm.components import components
-from growthkit.llm.lookup import Figures, to_keys, with_corpus_figures
+from growthkit.llm.lookup import to_keys, with_corpus_figures
 from growthkit.llm.storage import saved
 from growthkit.llm.words import Words, follow, mix, ngram_hashes, split_words
 from growthkit.sources.tables import read_table
@@ -72,7 +72,7 @@ def _rare_first(n: int, percent: int):
         grams, rows = _sets(table, n)
         return to_keys(grams), np.ones(len(grams), np.int64), (grams, rows)
 
-    def use(table: pa.Table, sets: tuple[np.ndarray, np.ndarray], documents: Figures) -> pa.Table:
+    def use(table: pa.Table, sets: tuple[np.ndarray, np.ndarray], documents: np.ndarray) -> pa.Table:
         grams, rows = sets
         size = np.bincount(rows, minlength=len(table)).astype(np.int64)
         first = np.cumsum(size) - size
@@ -95,9 +95,8 @@ def _rare_first(n: int, percent: int):
         for i, name in enumerate(SKETCH):
             columns[name] = pa.array(per_text(np.bitwise_xor, np.where(cell >> np.uint64(6) == i, bit, np.uint64(0))))
 
-        found = documents.values
-        order = np.lexsort((grams, found, rows))
-        ranked, shared = grams[order], found[order] > 1
+        order = np.lexsort((grams, documents, rows))
+        ranked, shared = grams[order], documents[order] > 1
         place = np.arange(len(order)) - first[rows]
         prefix = size - (size * percent + 99) // 100 + 1
         rare = shared & (place < prefix[rows])

@@ -1,6 +1,8 @@
 """Language model scores against hand counts and the laws of probability."""
 
 import math
+import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -43,26 +45,61 @@ def test_every_row_is_scored_with_the_unigram_baseline(scored):
     assert sorted([tuple(r)[:6] for r in scored], key=key) == sorted(want, key=key)
 
 
-def test_score_follows_the_automaton(spark):
-    rows = [(1, "a b", False), (2, "a c", False), (3, "a b", True), (4, "z b", True)]
+def plain_scores(rows):
+    """Builds all states with their arcs and failure arcs, and walks every text token by token."""
+    END = "</s>"
+    texts = [([*spaced_words(text), END], held_out) for _, text, held_out in rows]
+    counts = Counter()
+    for tokens, held_out in texts:
+        path = [END, *tokens]
+        for n in (1, 2, 3) if not held_out else ():
+            counts.update(tuple(path[i : i + n]) for i in range(n == 1, len(path) - n + 1))
+    total = sum(c for gram, c in counts.items() if len(gram) == 1)
+    distinct = sum(len(gram) == 1 for gram in counts)
+
+    def weight(state, token):
+        """Probability of the arc for ``token`` in ``state``."""
+        if not state:
+            return (counts[(token,)] + 1) / (total + distinct + 1)
+        return (counts[(*state, token)] + BACKOFF * weight(state[1:], token)) / (counts[state] + BACKOFF)
+
+    scores = []
+    for tokens, _ in texts:
+        state, score = (END,) if counts[(END,)] else (), 0.0
+        for token in tokens:
+            while state and not counts[(*state, token)]:
+                score += math.log10(BACKOFF / (counts[state] + BACKOFF))
+                state = state[1:]
+            score += math.log10(weight(state, token))
+            state = (*state, token)[-2:] if counts[(token,)] else ()
+        scores.append(score)
+    return scores
+
+
+def test_scores_equal_a_walk_token_by_token(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        words = rng.choices(["a", "b", "c", "d e f", "g", f"new{i}"], [9, 6, 4, 3, 2, 1], k=rng.randrange(30))
+        rows.append((i, " ".join(words), i % 4 == 0))
     got = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
-    # Training: a 2, b 1, c 1, end 2; six tokens, four distinct ones.
-    root = {"a": 0.2, "b": 0.1, "end": 0.2, "unknown": 0.4}
-    step = lambda arc, state, shorter: (arc + BACKOFF * shorter) / (state + BACKOFF)
-    b_after_a = step(1, 2, root["b"])
-    end_after_b = step(1, 1, root["end"])
-    want = step(2, 2, root["a"]) * step(1, 2, b_after_a) * step(1, 1, end_after_b)
-    assert got[3] == pytest.approx(math.log10(want))
-    # The unknown word is a state without arcs, so the next token is read in the root.
-    assert got[4] == pytest.approx(math.log10(step(0, 2, root["unknown"]) * root["b"] * end_after_b))
+    assert [got[i] for i, *_ in rows] == pytest.approx(plain_scores(rows))
+
+
+def test_invented_words_score_below_prose(spark):
+    rows = [(i, "the cat sat on the mat and the dog ran", False) for i in range(50)]
+    rows += [(98, "the bird sat on the mat", True), (99, "xq zz vv kk ww", True)]
+    got = {r.doc_id: r.score / r.n_tokens for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()}
+    assert got[99] < got[98] - 1
 
 
 def test_probabilities_of_a_state_sum_to_one():
+    # Three known words and one unknown one, read in a state seen three times whose pair was seen once.
     counts, after, after_two = np.array([5, 3, 2, 0]), np.array([2, 0, 1, 0]), np.array([0, 0, 1, 0])
-    model = Automaton(distinct=3, total=10)  # the last count stands for all unknown words
-    one = model.step(np.full(4, 3), after, model.root(counts))
-    assert one.sum() == pytest.approx(1)
-    assert model.step(np.full(4, 1), after_two, one).sum() == pytest.approx(1)
+    state, long_state = np.full(4, 3), np.full(4, 1)
+    model = Automaton(counts, after, after_two, state, long_state, total=10, distinct=3)
+    assert model.root_weights().sum() == pytest.approx(1)
+    assert (10 ** model.walk()).sum() == pytest.approx(1)
 
 
 def test_context_counts_the_more_the_more_often_it_was_seen(spark):
