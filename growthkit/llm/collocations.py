@@ -8,9 +8,10 @@ and is thus counted once.  Phrases are then counted inside the distinct chunks
 only, each as often as its chunk occurs.
 
 Most phrases of a corpus are rare.  Words and pairs are first counted by hashes
-of 40 bits, and a bitmap of fixed size remembers the frequent ones.  Only
-phrases of frequent pairs are counted by their text.  The bitmap can let through
-a rare phrase, which its true count removes, but never misses a frequent one.
+of 40 bits, and a bitmap of fixed size remembers the frequent ones.  Only frequent
+words and phrases of frequent pairs are counted by their text.  The bitmap can let
+through a rare phrase, which its true count removes, but never misses a frequent
+one.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ from growthkit.sources.tables import read_table
 LONGEST = 5
 #: One pair of words in so many starts a chunk.
 CHUNK_WORDS = 32
-#: Text of the dictionary that a task counts at once.
-SLICE_BYTES = 4 << 20
+#: Text of the dictionary that a task counts at once, and phrases that it holds before it passes their counts on.
+SLICE_BYTES, HELD_PHRASES = 4 << 20, 1_000_000
 KEY_BITS, BITMAP_BITS = 40, 27
 #: Ranges of keys; each holds the sums of about this much dictionary text, and a whole part of the bitmap.
 RANGE_BYTES, MOST_RANGES = 16 << 20, 1 << 16
@@ -114,6 +115,29 @@ class Passages:
             yield hashes
 
 
+    def candidates(self, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words, all hashes and the places of phrases that can be frequent.
+
+        These are the frequent words, and the phrases of which every pair is frequent.
+        """
+        pair = chain = np.empty(0, bool)
+        for k, hashes in enumerate(self.phrases(), 1):
+            if k == 1:
+                chain = _in_bitmap(bitmap, hashes)
+            elif k == 2:
+                pair = chain = _in_bitmap(bitmap, hashes) & (self.left > 1)
+            else:
+                following = np.zeros(len(pair), bool)
+                following[: max(len(pair) - k + 2, 0)] = pair[k - 2 :]
+                chain = chain & following & (self.left >= k)
+            yield k, hashes, np.flatnonzero(chain & self.own)
+
+
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
     held, size = [], 0
     for batch in batches:
@@ -137,10 +161,10 @@ def _asked(ranges: int) -> Callable:
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _gathered(batches):
-            phrases = part.phrases()
-            words, pairs, paired = next(phrases), next(phrases), part.own & (part.left > 1)
-            keys = _keys(np.concatenate([words[part.own], pairs[paired]]))
-            keys, counts, _ = grouped(keys, np.concatenate([part.weight[part.own], part.weight[paired]]), np.add)
+            places = [np.flatnonzero(part.own), np.flatnonzero(part.own & (part.left > 1))]
+            found = list(zip(part.phrases(), places, strict=False))
+            keys = _keys(np.concatenate([hashes[at] for hashes, at in found]))
+            keys, counts, _ = grouped(keys, np.concatenate([part.weight[at] for _, at in found]), np.add)
             cuts = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
             filled = np.flatnonzero(np.diff(cuts))
             # The first byte of a key changes least and the counts are mostly 1: by byte position both compress well.
@@ -189,40 +213,40 @@ def _bitmap(chunks: DataFrame, least: int) -> np.ndarray:
     return bits.ravel()
 
 
-def _counted(bitmap: np.ndarray) -> Callable:
-    """Function that counts the texts of frequent words and of phrases of frequent pairs."""
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    """One row for each phrase of the tables."""
+    counts = pa.concat_tables(tables).group_by(["lang", "phrase", "words"]).aggregate([("n", "sum")])
+    return counts.rename_columns(["lang", "phrase", "words", "n"])
+
 
-    def frequent(hashes: np.ndarray) -> np.ndarray:
-        at = hashes >> np.uint64(64 - BITMAP_BITS)
-        return (bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+def _counted(bitmap: np.ndarray) -> Callable:
+    """Function that counts the texts of frequent phrases, and sums them over what a task reads."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for part in _gathered(batches):
             data = text_bytes(part.table["chunk"])[0]
             langs = part.table["lang"].combine_chunks()
-            chain = pair = None
-            for k, hashes in enumerate(part.phrases(), 1):
-                if k == 1:
-                    wanted = frequent(hashes)
-                elif k == 2:
-                    chain = pair = frequent(hashes) & (part.left > 1)
-                    wanted = chain
-                else:  # all pairs inside the phrase are frequent
-                    following = np.zeros(len(pair), bool)
-                    following[: len(pair) - k + 2] = pair[k - 2 :]
-                    wanted = chain = chain & following & (part.left >= k)
-                at = np.flatnonzero(wanted & part.own)
+            for k, hashes, at in part.candidates(bitmap):
                 keys, n, where = grouped(hashes[at], part.weight[at], np.add)
                 example = np.empty(len(keys), np.int64)
                 example[where] = at
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": langs.take(pa.array(part.chunk[example])),
-                        "phrase": _strings(data, part.words.starts[example], part.words.ends[example + k - 1]),
-                        "words": pa.array(np.full(len(keys), k, np.int32)),
-                        "n": pa.array(n.astype(np.int64)),
-                    }
-                )
+                columns = {
+                    "lang": langs.take(pa.array(part.chunk[example])),
+                    "phrase": _strings(data, part.words.starts[example], part.words.ends[example + k - 1]),
+                    "words": pa.array(np.full(len(keys), k, np.int32)),
+                    "n": pa.array(n.astype(np.int64)),
+                }
+                held.append(pa.table(columns))
+                rows += len(keys)
+            if rows > HELD_PHRASES:
+                held = [_summed(held)]
+                rows = len(held[0])
+                if rows > HELD_PHRASES // 2:  # too few repeat to be worth holding on to
+                    yield from held[0].to_batches()
+                    held, rows = [], 0
+        if held:
+            yield from _summed(held).to_batches()
 
     return counts
 

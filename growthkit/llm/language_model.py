@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import to_keys, with_corpus_figures
+from growthkit.llm.lookup import grouped, to_keys, with_corpus_figures
 from growthkit.llm.words import follow, slices, split_words
 from growthkit.sources.tables import read_table
 
@@ -30,6 +30,8 @@ from growthkit.sources.tables import read_table
 END = np.uint64(0x9D39247E33776D41)
 #: A state's failure arc weighs as much as this many sightings of the state.
 BACKOFF = 5.0
+#: Distinct tokens that a task counts before it passes them on.
+HELD_TOKENS = 1_000_000
 
 SCHEMA = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, "
@@ -115,12 +117,22 @@ def _scored(total: int, distinct: int):
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct tokens of each slice of text, by key, and their counts."""
+    """The distinct tokens of the texts, by key, and their counts, summed over about ``HELD_TOKENS`` at a time."""
+    tokens, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+    def summed() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
+
     for batch in batches:
         for part in slices(batch, "text"):
-            tokens, counts = np.unique(to_keys(split_words(part["text"]).hashes), return_counts=True)
-            tokens, counts = np.append(tokens, to_keys(END)), np.append(counts, len(part))
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
+            found = split_words(part["text"]).hashes
+            keys = np.concatenate([tokens, to_keys(np.append(found, END))])
+            times = np.concatenate([counts, np.ones(len(found), np.int64), [len(part)]])
+            tokens, counts, _ = grouped(keys, times, np.add)
+            if len(tokens) > HELD_TOKENS:
+                yield summed()
+                tokens, counts = tokens[:0], counts[:0]
+    yield summed()
 
 
 def score_texts(docs: DataFrame) -> DataFrame:

@@ -54,12 +54,12 @@ def _stretch(data: bytes, width: int) -> np.ndarray:
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys in little space."""
-    return _squeeze(keys, KEY_BITS // 8)
+    """Sorted keys in little space, by the steps from each to the next."""
+    return _squeeze(np.diff(keys, prepend=keys.dtype.type(0)), KEY_BITS // 8)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return _stretch(data, KEY_BITS // 8).astype(np.uint64)
+    return np.cumsum(_stretch(data, KEY_BITS // 8).astype(np.uint64), dtype=np.uint64)
 
 
 def pack_figures(values: np.ndarray) -> bytes:

@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from growthkit.llm import collocations as phrases
@@ -32,9 +34,24 @@ def plain_collocations(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("slice_bytes", [2000, 4 << 20])
-def test_matches_plain_counts(spark, monkeypatch, slice_bytes):
-    monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
+@pytest.mark.parametrize("held", [1, 60, 10_000])
+def test_counts_are_whole_however_many_a_task_holds(monkeypatch, held):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 100)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    table = {"lang": ["en", "en", "fr"] * 9, "chunk": ["a b c", "b", "a b c d e f g h"] * 9, "own": [3, 1, 4] * 9, "n": [1, 2, 3] * 9}
+    batches = pa.table(table, pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("own", pa.int32()), ("n", pa.int64())])).to_batches(2)
+    every = np.full(2**phrases.BITMAP_BITS // 8, 255, np.uint8)
+    got, want = Counter(), Counter()
+    for batch in phrases._counted(every)(iter(batches)):
+        for row in batch.to_pylist():
+            got[row["lang"], row["phrase"]] += row["n"]
+    for lang, chunk, own, n in zip(*table.values(), strict=True):
+        words = chunk.split()
+        want.update({(lang, " ".join(words[i : i + m])): n for i in range(own) for m in range(1, 6) if i + m <= len(words)})
+    assert got == want
+
+
+def test_matches_plain_counts(spark):
     rng = random.Random(4)
     common = ["the", "The", "of", "ab", "cd", "é", "x-y", "new", "york"]
     passage = " ".join(rng.choices(common, k=90))
