@@ -34,12 +34,11 @@ def plain_collocations(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("held", [1, 60, 10_000])
-def test_counts_are_whole_however_many_a_task_holds(monkeypatch, held):
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 100)
-    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+@pytest.mark.parametrize("slice_bytes", [1, 200, 10_000])
+def test_counts_are_whole_whatever_is_counted_at_once(monkeypatch, slice_bytes):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
     table = {"lang": ["en", "en", "fr"] * 9, "chunk": ["a b c", "b", "a b c d e f g h"] * 9, "own": [3, 1, 4] * 9, "n": [1, 2, 3] * 9}
-    batches = pa.table(table, pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("own", pa.int32()), ("n", pa.int64())])).to_batches(2)
+    batches = pa.table(table, pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("own", pa.int32()), ("n", pa.int64())])).to_batches(1)
     every = np.full(2**phrases.BITMAP_BITS // 8, 255, np.uint8)
     got, want = Counter(), Counter()
     for batch in phrases._counted(every)(iter(batches)):
