@@ -3,7 +3,8 @@
 The words of a few megabytes of documents form one shard with its own suffix
 array.  All suffixes of all benchmark texts are looked up in it at once by
 binary search, word by word, which yields every place where its first words
-stand.  Places that overlap join to the longest verbatim matches.
+stand.  From each place where the words before differ, the texts are followed
+as far as they agree: the longest verbatim matches.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthkit.llm.storage import saved
 from growthkit.llm.words import ALPHANUMERIC, Words, slices, split_words
 from growthkit.sources.tables import read_table
 
@@ -22,6 +24,10 @@ WINDOW = 13
 #: Benchmark text that one pass over the documents looks up; more text takes more passes.
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 8 << 20
+#: Places of benchmark suffixes that are followed at once.
+PLACES = 1 << 20
+
+MATCH = "item_id: string, item_start: int, start: int, end: int"
 
 
 class SuffixArray:
@@ -111,49 +117,103 @@ def _runs(covered: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(cuts), pa.StructArray.from_arrays(spans, ["start", "end"]))
 
 
-def _search_shard(part: pa.RecordBatch, tests: Words, names: np.ndarray, window: int) -> list[pa.Array]:
-    """n_words, hits and items of each document, joined with what an earlier pass found."""
+def _longest_matches(array: SuffixArray, words: Words, tests: Words, window: int) -> np.ndarray:
+    """Rows of test, place in the test, place in ``words`` and length of all longest verbatim matches.
+
+    A match has ``window`` words or is a whole shorter test.  Of those of one test
+    that begin at the same word, the longest is kept.
+    """
+    low, high, _ = array.search(tests, window)
+    found = np.flatnonzero(high > low)
+    test_of = tests.text_of_word()
+    done = np.cumsum(high[found] - low[found])
+    matches = [np.empty((4, 0), np.int64)]
+    begin = 0
+    while begin < len(found):
+        before = done[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(done, before + PLACES, "right")))
+        suffixes, begin = found[begin:end], end
+        times = high[suffixes] - low[suffixes]
+        suffix = np.repeat(suffixes, times)
+        at = array.order[np.arange(len(suffix)) - np.repeat(np.cumsum(times) - times - low[suffixes], times)]
+        opens = np.isin(suffix, tests.first) | np.isin(at, words.first)
+        new = opens | (tests.hashes[suffix - 1] != words.hashes[at - 1])
+        suffix, at = suffix[new], at[new]
+        test = test_of[suffix]
+        room = np.minimum(tests.first[test + 1] - suffix, array.ends[at] - at)
+        length = np.minimum(window, room)
+        live = np.flatnonzero(length < room)
+        while len(live):
+            same = tests.hashes[suffix[live] + length[live]] == words.hashes[at[live] + length[live]]
+            live = live[same]
+            length[live] += 1
+            live = live[length[live] < room[live]]
+        matches.append(_longest_first(np.stack([test, suffix - tests.first[test], at, length])))
+    return _longest_first(np.concatenate(matches, axis=1))
+
+
+def _longest_first(matches: np.ndarray) -> np.ndarray:
+    """The longest match of each test and place in the documents, the earliest in the test of equal ones."""
+    test, begin, at, length = matches
+    matches = matches[:, np.lexsort((begin, -length, test, at))]
+    again = (matches[0, 1:] == matches[0, :-1]) & (matches[2, 1:] == matches[2, :-1])
+    return matches[:, np.concatenate([[True], ~again])[: matches.shape[1]]]
+
+
+def _search_shard(part: pa.RecordBatch, tests: Words, names: pa.Array, window: int) -> list[pa.Array]:
+    """n_words, hits, matches and items of each document, joined with what an earlier pass found."""
     words = split_words(part["text"], ALPHANUMERIC)
-    count, n = len(part), len(words.hashes)
-    cover = np.zeros(n + 1, np.int64)
-    items: list[set[str]] = [set(x or ()) for x in part["items"].to_pylist()]
-    for row, spans in enumerate(part["hits"].to_pylist()):
-        for span in spans or ():
-            cover[words.first[row] + span["start"]] += 1
-            cover[words.first[row] + span["end"]] -= 1
-    if n and len(tests.hashes):
-        array = SuffixArray(words, window)
-        low, high, need = array.search(tests, window)
-        for suffix in np.flatnonzero(high > low):
-            at = array.order[low[suffix] : high[suffix]]
-            np.add.at(cover, at, 1)
-            np.add.at(cover, at + need[suffix], -1)
-            rows = np.searchsorted(words.first, at, "right") - 1
-            name = names[np.searchsorted(tests.first, suffix, "right") - 1]
-            for row in np.unique(rows) if name is not None else ():
-                items[row].add(name)
-    covered = np.cumsum(cover)[:-1] > 0
+    matches = np.empty((4, 0), np.int64)
+    if len(words.hashes) and len(tests.hashes):
+        matches = _longest_matches(SuffixArray(words, window), words, tests, window)
+    test, begin, at, length = matches
+    row = np.searchsorted(words.first, at, "right") - 1
+    start = at - words.first[row]
+    new = pa.table(
+        {"row": row, "item_id": names.take(pa.array(test)), "item_start": begin, "start": start, "end": start + length}
+    )
+    old = part["matches"]
+    rows = np.repeat(np.arange(len(part)), old.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    old = pa.table([pa.array(rows), *old.flatten().flatten()], new.column_names)
+    both = pa.concat_tables([old.cast(new.schema), new]).sort_by([(c, "ascending") for c in ("row", "start", "end", "item_id")])
+    row, start, end = (both[c].to_numpy() for c in ("row", "start", "end"))
+    cover = np.zeros(len(words.hashes) + 1, np.int64)
+    np.add.at(cover, words.first[row] + start, 1)
+    np.add.at(cover, words.first[row] + end, -1)
+    named = both.select(["row", "item_id"]).filter(both["item_id"].is_valid()).group_by(["row", "item_id"]).aggregate([])
+    named = named.sort_by([("row", "ascending"), ("item_id", "ascending")])
+    fields = [both["item_id"].combine_chunks(), *(both[c].combine_chunks().cast(pa.int32()) for c in both.column_names[2:])]
     return [
         pa.array(np.diff(words.first), pa.int64()),
-        _runs(covered, words.first),
-        pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+        _runs(np.cumsum(cover)[:-1] > 0, words.first),
+        _lists(row, pa.StructArray.from_arrays(fields, both.column_names[1:]), len(part)),
+        _lists(named["row"].to_numpy(), named["item_id"].combine_chunks(), len(part)),
     ]
 
 
+def _lists(row: np.ndarray, values: pa.Array, rows: int) -> pa.Array:
+    """One list for each row, of the values that ``row`` (ascending) gives it."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)), values)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with n_words, the ``hits`` of benchmark passages, and the ``items`` these come from.
+    """``docs`` with n_words, the ``hits`` and ``matches`` of benchmark passages, and the ``items`` these come from.
 
     Words are lower-cased (A-Z) runs of letters, digits and characters beyond
     ASCII.  A hit is a run of document words covered by occurrences of any
     ``window`` successive words of a benchmark text, or of a whole text that has
-    fewer; ``start`` and ``end`` count words.  ``items`` are the distinct item_id
+    fewer; ``start`` and ``end`` count words.  ``matches`` are the longest verbatim
+    matches with single items that make up the hits: item_id, ``item_start`` (the
+    match's first word in the item), start and end.  Of an item's matches that begin
+    at the same document word, only the longest is listed.  ``items`` are the distinct item_id
     values, as sorted strings; hits of items without an id count, but aren't
     named.  Null texts have no words.  All rows and other columns stay; columns
     with the names of the new ones are replaced.
 
-    The benchmark is looked up in blocks of bounded size, each in one pass.
+    The benchmark is looked up in blocks of bounded size, each in one pass, whose
+    result is written before the next block is read.
     """
-    plain = docs.drop("n_words", "hits", "items")
+    plain = docs.drop("n_words", "hits", "matches", "items")
     tests = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     tests = tests.distinct()
     blocks = 1 + (tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
@@ -161,10 +221,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         {
             "n_words": F.lit(None).cast("long"),
             "hits": F.lit(None).cast("array<struct<start: int, end: int>>"),
+            "matches": F.lit(None).cast(f"array<struct<{MATCH}>>"),
             "items": F.lit(None).cast("array<string>"),
         }
     )
     for block in range(blocks):
+        found = saved(found, "benchmark-passages") if block else found
         rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         found = found.mapInArrow(_pass(found.sparkSession, rows, window, len(plain.columns)), found.schema)
     return found
@@ -179,7 +241,7 @@ def _pass(spark: SparkSession, rows: pa.Table, window: int, kept: int):
         tests = split_words(pa.array(texts, pa.string()), ALPHANUMERIC)
         for batch in batches:
             for part in slices(batch, "text", SHARD_BYTES):
-                columns = [*part.columns[:kept], *_search_shard(part, tests, np.array(names, object), window)]
+                columns = [*part.columns[:kept], *_search_shard(part, tests, pa.array(names, pa.string()), window)]
                 yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
     return search
@@ -205,4 +267,5 @@ def document_contamination_job(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
         "hits",
+        "matches",
     )

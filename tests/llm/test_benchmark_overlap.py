@@ -3,6 +3,7 @@
 import random
 import re
 
+from growthkit.llm import benchmark_overlap
 from growthkit.llm.benchmark_overlap import find_benchmark_passages, with_contamination
 from tests.llm.helpers import lower
 
@@ -46,6 +47,40 @@ def test_hits_equal_a_scan_of_all_windows(spark):
     assert got == sorted(want)
 
 
+def longest(own, tests, window):
+    """All (item, place in it, start, end) of matches that can't grow, the longest for each item and start."""
+    best = {}
+    for name, test in tests:
+        for k in range(len(test)):
+            for at in range(len(own)):
+                n = 0
+                while k + n < len(test) and at + n < len(own) and test[k + n] == own[at + n]:
+                    n += 1
+                grows = k and at and test[k - 1] == own[at - 1]
+                if n >= min(window, len(test)) and not grows and n > best.get((name, at), (0, 0))[0]:
+                    best[name, at] = (n, k)
+    return sorted((name, k, at, at + n) for (name, at), (n, k) in best.items())
+
+
+def test_matches_reach_as_far_as_the_texts_agree(spark, monkeypatch):
+    rng = random.Random(8)
+    numbered = [f"w{i}" for i in range(20)]
+    items = [("a", numbered[:14]), ("b", numbered[5:]), ("c", ["w3", "w4"])]
+    items += [(f"r{i}", rng.choices("xyz", k=rng.randrange(1, 15))) for i in range(6)]
+    docs = [numbered, numbered[2:9] * 2, *(rng.choices("xyz", k=40) for _ in range(20)), []]
+    table = spark.createDataFrame([(i, " ".join(d), "") for i, d in enumerate(docs)], DOCS)
+    tests = spark.createDataFrame([(name, " ".join(t)) for name, t in items], "item_id string, text string")
+
+    found = {r.doc_id: r for r in find_benchmark_passages(table, tests, window=4).collect()}
+    assert [tuple(m) for m in found[0].matches] == [("a", 0, 0, 14), ("c", 0, 3, 5), ("b", 0, 5, 20)]
+    for i, own in enumerate(docs):
+        assert sorted(tuple(m) for m in found[i].matches) == longest(own, items, 4)
+
+    monkeypatch.setattr(benchmark_overlap, "BLOCK_BYTES", 60)  # several passes
+    again = {r.doc_id: r for r in find_benchmark_passages(table, tests, window=4).collect()}
+    assert again == found
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a", "")], DOCS), spark.createDataFrame([], ITEMS)
     (row,) = find_benchmark_passages(docs, items).collect()
