@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthkit.llm.storage import saved
 from growthkit.operators.ranking import number_in_order
 from growthkit.sources.tables import read_table
 
-#: Turns that one example holds at most, besides repeated ones of the narrator; longer dialogues continue in further examples.
+#: Turns that one example holds at most, besides the narrator's first, which each repeats; longer dialogues continue in further examples.
 TURNS = 256
 START, END = "<|im_start|>", "<|im_end|>"
 NARRATOR = "system"
@@ -45,9 +46,10 @@ def speaker_views(turns: DataFrame, turns_in_part: int = TURNS) -> DataFrame:
     end, in characters) that the speaker said, each with its end mark.  The role
     ``system`` narrates: it keeps its role in every view and has no view of its
     own.  Each part holds the next ``turns_in_part`` turns of the dialogue, after
-    all that the narrator said in earlier parts.  Every speaker gets every part,
+    the narrator's first turn if that stands in an earlier part.  Every speaker gets every part,
     also those in which they are silent, so their parts make up the whole dialogue.
 
+    In roles and texts ``<|im_`` becomes ``< |im_``, so they can't end a turn.
     A null role is the speaker "unknown", a null text is empty, and turns
     without number come first.  Rows that repeat all four columns count once;
     other rows with the same turn follow each other by role and text.  Rows
@@ -62,9 +64,16 @@ def speaker_views(turns: DataFrame, turns_in_part: int = TURNS) -> DataFrame:
     placed = number_in_order(rows.distinct(), ["conv_id"], "turn", ["role", "text"], "place", turns_in_part).select(
         "conv_id", F.floor((F.col("place") - 1) / turns_in_part).cast("int").alias("part"), "place", "role", "text"
     )
-    long = placed.groupBy("conv_id").agg(F.max("part").alias("last")).where("last > 0")
-    narrated = placed.where(F.col("role") == NARRATOR).join(long, "conv_id").where("part < last")
-    again = narrated.withColumn("part", F.explode(F.sequence(F.col("part") + 1, F.col("last")))).select(placed.columns)
+    placed = saved(placed, "turns")
+    last = placed.groupBy("conv_id").agg(F.max("part").alias("last")).where("last > 0")
+    opening = placed.where(F.col("role") == NARRATOR).groupBy("conv_id").agg(F.min(F.struct("place", "part", "text")).alias("first"))
+    again = opening.join(last, "conv_id").where("first.part < last").select(
+        "conv_id",
+        F.explode(F.sequence(F.col("first.part") + 1, F.col("last"))).alias("part"),
+        "first.place",
+        F.lit(NARRATOR).alias("role"),
+        "first.text",
+    )
     parts = (
         placed.union(again)
         .groupBy("conv_id", "part")
