@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from growthkit.llm.words import ALPHANUMERIC, slices, split_words, text_bytes
 from growthkit.sources.tables import read_table
 
-#: Words the sentence model knows: those most typical of toxic documents.
-VOCABULARY = 1000
-#: A word must stand in this many toxic documents to be one of them.
+#: Bits of a word's hash that the model tells apart, which bounds its size; every word has its place there.
+FEATURE_BITS = 22
+#: The model weighs words that stand in this many toxic documents at least.
 MIN_DOCUMENTS = 3
 #: Labelled documents that the sentence model is fitted on, about; word counts use all of them.
 TRAINING_DOCUMENTS = 50_000
-#: About so many labelled documents with each known word join them, or all if there are fewer.
-WORD_DOCUMENTS = 50
+#: About so many more with rare known words join them, the same number for each word.
+WORD_DOCUMENTS = 100_000
 #: Up to so many labels go to the texts; of more, the texts are dealt out to meet their labels.
 BROADCAST_LABELS = 2_000_000
 #: Texts at or above this score are toxic.
@@ -68,8 +68,12 @@ def fit_sentences(
     return weights, float(bias)
 
 
+def _features(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - FEATURE_BITS)
+
+
 def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, each word's sentence, and each sentence's text, first byte and end."""
+    """Words by their features, each word's sentence, and each sentence's text, first byte and end."""
     data, bounds = text_bytes(texts)
     words = split_words(texts, ALPHANUMERIC)
     begins = np.zeros(len(data) + 1, bool)
@@ -80,20 +84,20 @@ def _sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     starts = np.flatnonzero(begins)
     text = np.searchsorted(bounds, starts, "right") - 1
     sentence = np.searchsorted(starts, words.starts, "right") - 1
-    return words.hashes, sentence, text, starts, np.append(starts[1:], len(data))
+    return _features(words.hashes), sentence, text, starts, np.append(starts[1:], len(data))
 
 
-def _typical_words(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _typical_words(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Words that stand in far more toxic documents than their frequency explains.
 
-    Gives their hashes, sorted, and the number of documents with each.
+    Gives their features, sorted, and the number of documents with each.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = split_words(part["text"], ALPHANUMERIC)
-                pairs = np.stack([words.hashes, words.text_of_word().astype(np.uint64)])
+                pairs = np.stack([_features(words.hashes), words.text_of_word().astype(np.uint64)])
                 order = np.lexsort(pairs[::-1])
                 pairs = pairs[:, order]
                 pairs = pairs[:, np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)])[: len(order)]]
@@ -114,19 +118,18 @@ def _typical_words(labelled: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
         F.sum("toxic").alias("toxic"), F.sum("n").alias("n")
     )
     excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
-    best = seen.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("excess", excess).where("excess > 3")
-    rows = best.orderBy(F.desc("excess"), "word").limit(size).select("word", "n").toPandas()
+    rows = seen.where((F.col("toxic") >= MIN_DOCUMENTS) & (excess > 3)).select("word", "n").toPandas()
     words = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     return words[order], rows["n"].to_numpy(np.int64)[order]
 
 
-def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _known(vocabulary: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which words are known, and their numbers."""
     if not len(vocabulary):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    at = np.flatnonzero(vocabulary[place] == hashes)
+    place = np.minimum(np.searchsorted(vocabulary, features), len(vocabulary) - 1)
+    at = np.flatnonzero(vocabulary[place] == features)
     return at, place[at]
 
 
@@ -137,13 +140,13 @@ def _fit(labelled: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, share:
     ``share``, or below the larger share that a rare word of it needs to be
     learned.  The label has no say in it, so a word's toxic part stays the same.
     """
-    shares = np.minimum(1, WORD_DOCUMENTS / np.maximum(counts, 1))
+    shares = np.minimum(1, WORD_DOCUMENTS / len(vocabulary) / counts) if len(vocabulary) else counts
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, sentence, text, _, _ = _sentences(part["text"])
-                at, word = _known(vocabulary, hashes)
+                words, sentence, text, _, _ = _sentences(part["text"])
+                at, word = _known(vocabulary, words)
                 needed = np.full(len(part), share)
                 np.maximum.at(needed, text[sentence[at]], shares[word])
                 pairs = np.unique(np.stack([sentence[at], word]), axis=1) if len(at) else np.empty((2, 0), np.int64)
@@ -171,8 +174,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
 
     The model learns from those texts of ``docs`` whose doc_id has a ``toxic``
     value of 0 or 1 in ``labels``; a text that several rows label counts as toxic
-    if any does.  The words it knows are chosen by their counts in all labelled
-    texts.  Of more than ``documents`` labelled ones, their weights are fitted on
+    if any does.  It weighs all words that are typical of toxic texts by
+    their counts in all labelled texts; two words share a weight if the first
+    ``FEATURE_BITS`` of their hashes are equal.  Of more than ``documents`` labelled ones, their weights are fitted on
     about that many, chosen by a hash of the id, and on further ones with rare
     known words.  Nothing but the text enters a score.  ``offending`` lists the
     sentences with a probability of one half or more: start and end in bytes of
@@ -189,17 +193,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING
         .join(F.broadcast(known) if count <= BROADCAST_LABELS else known, "doc_id")
         .withColumn("draw", draw)
     )
-    vocabulary, counts = _typical_words(labelled.select("text", "toxic"), VOCABULARY)
+    vocabulary, counts = _typical_words(labelled.select("text", "toxic"))
     plain = docs.drop("score", "offending")
     offending = F.lit(None).cast("array<struct<start: int, end: int, score: double>>")
     out = plain.withColumn("score", F.lit(None).cast("double")).withColumn("offending", offending).schema
     weights, bias = _fit(labelled, vocabulary, counts, min(1.0, documents / max(count, 1)))
+    vocabulary, weights = vocabulary[weights != 0], weights[weights != 0]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes, sentence, text, starts, ends = _sentences(part["text"])
-                at, word = _known(vocabulary, hashes)
+                words, sentence, text, starts, ends = _sentences(part["text"])
+                at, word = _known(vocabulary, words)
                 pairs = np.unique(np.stack([sentence[at], word]), axis=1) if len(at) else np.empty((2, 0), np.int64)
                 p = _logistic(bias + np.bincount(pairs[0], weights[pairs[1]], len(starts)))
                 whole = -np.expm1(np.bincount(text, np.log1p(-p), len(part)))
