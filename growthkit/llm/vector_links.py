@@ -207,8 +207,8 @@ def near_vector_groups(
     lists = min(max(total // list_size, 1), MAX_LISTS, len(sample))
     index = Index(_matrix(sample["unit"]), lists, math.sqrt(2 - 2 * cosine))
 
-    kinds = "id long, label int, copies long, unit array<double>, cells array<int>, cell int"
-    listed = distinct.select("id", F.col("label").cast("int"), "copies", "unit").mapInArrow(_listed(index), kinds)
+    kinds = f"id long, label {distinct.schema['label'].dataType.simpleString()}, copies long, unit array<double>, cells array<int>, cell int"
+    listed = distinct.select("id", "label", "copies", "unit").mapInArrow(_listed(index), kinds)
     place = ["label", "cell"]
     sizes = listed.groupBy(*place).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     blocks = (

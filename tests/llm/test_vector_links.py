@@ -39,3 +39,11 @@ def test_empty_tables(spark):
     rows = [(1, None, 1, None)]
     assert [tuple(r) for r in near_vector_groups(spark.createDataFrame(rows, SCHEMA)).collect()] == [(1, 0, 1, True)]
     assert near_vector_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_labels_of_any_type(spark):
+    rows = [(1, [1.0, 0.0], "a"), (2, [2.0, 0.0], "a"), (3, [1.0, 0.0], "b"), (4, [1.0, 0.01], "a")]
+    for kind, label in (("string", str), ("long", lambda x: ord(x) << 40)):
+        table = spark.createDataFrame([(i, v, label(x)) for i, v, x in rows], f"vec_id long, embedding array<double>, label {kind}")
+        got = sorted((r.vec_id, r.n_links, r.component_id) for r in near_vector_groups(table).collect())
+        assert got == [(1, 2, 1), (2, 2, 1), (3, 0, 3), (4, 2, 1)]
