@@ -25,7 +25,9 @@ MIN_DOCUMENTS = 3
 #: Labelled documents that the sentence model is fitted on, about; word counts use all of them.
 TRAINING_DOCUMENTS = 50_000
 #: About so many more with rare known words join them, the same number for each word.
-WORD_DOCUMENTS = 100_000
+WORD_DOCUMENTS = 50_000
+#: Words of sentences that the fit adds up at once, about.
+WORDS_AT_ONCE = 1 << 20
 #: Up to so many labels go to the texts; of more, the texts are dealt out to meet their labels.
 BROADCAST_LABELS = 2_000_000
 #: Texts at or above this score are toxic.
@@ -39,25 +41,34 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit_sentences(
-    owner: np.ndarray, sentence: np.ndarray, word: np.ndarray, plain: np.ndarray, label: np.ndarray, words: int,
+    owner: np.ndarray, first: np.ndarray, word: np.ndarray, plain: np.ndarray, label: np.ndarray, words: int,
     penalty: float = 0.3, steps: int = 600,
 ) -> tuple[np.ndarray, float]:
     """Weights of the words and the bias of a logistic sentence model.
 
-    ``word`` stands in ``sentence``, which belongs to document ``owner[sentence]``;
-    ``plain`` counts each document's sentences without any known word.  Minimises
+    The words of sentence i begin at ``word[first[i]]``, and it belongs to document
+    ``owner[i]``; ``plain`` counts each document's sentences without any known word.  Minimises
     the documents' noisy-or log-loss plus an absolute penalty on the weights.
     """
     weights, bias = np.zeros(words), -5.0
     speed, speed_bias = np.full(words, 1e-8), 1e-8
+    first = np.append(first, len(word))
+    cuts = np.unique(np.append(np.searchsorted(first[:-1], np.arange(0, len(word), WORDS_AT_ONCE)), len(owner)))
+    parts = [(slice(a, b), slice(first[a], first[b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    score = np.zeros(len(owner))
     for _ in range(steps):
-        p = _logistic(bias + np.bincount(sentence, weights[word], len(owner)))
+        for some, their in parts:
+            score[some] = np.add.reduceat(weights[word[their]], first[some] - their.start)
+        p = _logistic(bias + score)
         q = _logistic(np.array(bias))
         clean = np.bincount(owner, np.log1p(-p), len(label)) + plain * np.log1p(-q)
         odds = np.exp(clean) / np.maximum(-np.expm1(clean), 1e-12)
         pull = np.where(label == 1, -np.minimum(odds, 1e6), 1.0)  # of a document on each of its sentences
         slope = pull[owner] * p
-        by_word = np.bincount(word, slope[sentence], words)
+        by_word = np.zeros(words)
+        for some, their in parts:
+            lengths = np.diff(first[some.start : some.stop + 1])
+            by_word += np.bincount(word[their], np.repeat(slope[some], lengths), words)
         by_bias = slope.sum() + (pull * plain * q).sum()
         speed += by_word**2
         speed_bias += by_bias**2
@@ -161,12 +172,14 @@ def _fit(labelled: DataFrame, vocabulary: np.ndarray, counts: np.ndarray, share:
     if not len(rows) or not len(vocabulary):
         return np.zeros(len(vocabulary)), -20.0
     label = rows["toxic"].to_numpy()
-    lengths = rows["s"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False)
-    pairs = np.stack([np.repeat(np.arange(len(label)), lengths), rows["s"].combine_chunks().flatten().to_numpy()])
-    keys, sentence = np.unique(pairs, axis=1, return_inverse=True)
-    plain = rows["n"].to_numpy() - np.bincount(keys[0], minlength=len(label))
-    word = rows["w"].combine_chunks().flatten().to_numpy()
-    return fit_sentences(keys[0], sentence.ravel(), word, plain, label, len(vocabulary))
+    plain = rows["n"].to_numpy()
+    found, words = rows["s"].combine_chunks(), rows["w"].combine_chunks().flatten().to_numpy()
+    owner = np.repeat(np.arange(len(label), dtype=np.int32), found.value_lengths().to_numpy(zero_copy_only=False))
+    sentence = found.flatten().to_numpy()  # in order within each document
+    del rows, found
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (sentence[1:] != sentence[:-1]))[: len(words)])
+    owner = owner[first]
+    return fit_sentences(owner, first, words, plain - np.bincount(owner, minlength=len(label)), label, len(vocabulary))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> DataFrame:
