@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.numeric import round_half_even
@@ -184,12 +184,11 @@ def pivot_deck_class(passengers: DataFrame, classes: Sequence[str] = CLASSES) ->
     return mortality_pivot(passengers.withColumn("deck", F.coalesce(F.col("deck"), F.lit(UNKNOWN))), "deck", classes)
 
 
-def worst_segments(passengers: DataFrame) -> DataFrame:
-    """The segment with the highest mortality per dimension, ties to the smallest text.
+def _segment_rows(passengers: DataFrame) -> DataFrame:
+    """One row per passenger and dimension: alive, dimension, segment.
 
     The dimensions are those of :func:`by_age`, :func:`by_class`, :func:`by_deck`
-    and :func:`by_relatives`.  Each passenger gives one row per dimension, so all
-    of them are counted in one pass over the table.
+    and :func:`by_relatives`, so all of them are counted in one pass over the table.
     """
     relatives = (F.col("sibsp") + F.col("parch")).cast("int")
     segments = {
@@ -200,8 +199,42 @@ def worst_segments(passengers: DataFrame) -> DataFrame:
     }
     cells = [F.struct(F.lit(d).alias("dimension"), s.alias("segment")) for d, s in segments.items()]
     rows = passengers.select("alive", F.inline(F.array(*cells)))
-    counts = rows.where("dimension <> 'class' OR segment IS NOT NULL").groupBy("dimension", "segment").agg(_mortality_pct())
+    return rows.where("dimension <> 'class' OR segment IS NOT NULL")
+
+
+def worst_segments(passengers: DataFrame) -> DataFrame:
+    """The segment with the highest mortality per dimension, ties to the smallest text."""
+    counts = _segment_rows(passengers).groupBy("dimension", "segment").agg(_mortality_pct())
     worst = F.min(F.struct((-F.col("mortality_pct")).alias("neg"), "segment")).alias("w")
     return counts.groupBy("dimension").agg(worst).select(
         "dimension", "w.segment", (-F.col("w.neg")).alias("mortality_pct")
     )
+
+
+def factor_strength(passengers: DataFrame) -> DataFrame:
+    """How strongly each dimension is related to mortality, strongest first.
+
+    Compares the deaths in each segment with those expected if all segments had
+    the same mortality (chi-square), and scales the result to a number from 0
+    (unrelated) to 1 (the segment decides), Cramer's V.  Both are NULL if all
+    passengers had the same outcome.  Passengers of unknown outcome are left out.
+    """
+    counts = _segment_rows(passengers).groupBy("dimension", "segment").agg(
+        F.count_if(F.col("alive") == "yes").alias("yes"), F.count_if(F.col("alive") == "no").alias("no")
+    )
+    counts = counts.withColumn("n", F.col("yes") + F.col("no")).where("n > 0")
+    # One row per segment is left, so these windows are small whatever the data.
+    dimension = Window.partitionBy("dimension")
+    everyone = F.sum("n").over(dimension)
+    cells = counts.select("dimension", "segment", everyone.alias("all"), *[
+        (F.col("n") * F.sum(outcome).over(dimension) / everyone).alias(f"expected_{outcome}") for outcome in ("yes", "no")
+    ], "yes", "no")
+    surprise = sum(
+        F.try_divide((F.col(o) - F.col(f"expected_{o}")) ** 2, F.col(f"expected_{o}")) for o in ("yes", "no")
+    )
+    return (
+        cells.groupBy("dimension")
+        .agg(F.count(F.lit(1)).alias("segments"), F.sum(surprise).alias("chi_square"), F.max("all").alias("all"))
+        .select("dimension", "segments", "chi_square", F.sqrt(F.col("chi_square") / F.col("all")).alias("cramers_v"))
+        .orderBy(F.col("cramers_v").desc(), "dimension")
+    )

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from growthkit.functions.numeric import erfc
 from growthkit.plans import ads_trends, baskets, buyers, sessions, signup_value
 from growthkit.plans.omni import PAID_STATUS
-from growthkit.sources.tables import SCHEMAS
-from tests.conftest import assert_matches_sql, data_dir, rows_of_spark
+from tests.conftest import assert_matches_sql, data_dir, rows_of_spark, table
 
 D = dt.date
 CASES = [
@@ -32,12 +31,6 @@ def test_jobs_match_sql(spark, job, sql, which):
     assert_matches_sql(job(spark, data_dir(which)), data_dir(which), sql)
 
 
-def table(spark, name, rows):
-    """Rows of a shop table from dicts; columns left out are NULL."""
-    schema = SCHEMAS[name]
-    return spark.createDataFrame([tuple(r.get(f) for f in schema.fieldNames()) for r in rows], schema)
-
-
 def _lines(spark, online, store=()):
     items = [{"order_id": o, "product_id": p, "quantity": 1} for o, p in online]
     receipts = [{"store_order_id": o, "product_id": p, "quantity": 0} for o, p in store]
