@@ -9,6 +9,7 @@ from growthkit.functions.arrays import first_param, param_int
 from growthkit.operators.running import number_rows
 from growthkit.plans.sessions import SESSION
 from growthkit.plans.web import PURCHASE, SESSION_KEY
+from growthkit.session import checkpoint_dir
 from growthkit.sources.tables import read_table
 
 PAGE_VIEW = "page_view"
@@ -38,8 +39,10 @@ def purchase_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS)
 
     The latest touch is searched within each hour of a visitor first, then among
     the visitor's hours.  No task sorts all events of a visitor, so one that
-    holds a large share of the table is spread over many.
+    holds a large share of the table is spread over many.  Touches and purchases
+    are checkpointed, so the nested events are read once for both searches.
     """
+    checkpoint_dir(events.sparkSession)
     params = F.col("event_params")
     referrer = url_host(first_param(params, "page_referrer")["string_value"])
     outside = (referrer != "") & (referrer != url_host(first_param(params, "page_location")["string_value"]))
@@ -61,6 +64,7 @@ def purchase_attribution(events: DataFrame, lookback_days: int = LOOKBACK_DAYS)
         .agg(F.min("host").alias("host"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
         .withColumn("hour", F.floor(F.col("event_timestamp") / _HOUR))
         .withColumn("touch", F.when(F.col("host").isNotNull(), F.struct("event_timestamp", "host")))
+        .checkpoint()
     )
     in_hour = Window.partitionBy("user_pseudo_id", "hour").orderBy("event_timestamp")
     earlier_hours = Window.partitionBy("user_pseudo_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
