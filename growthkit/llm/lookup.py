@@ -6,22 +6,24 @@ Every block asks for the distinct n-grams it holds, with its own figures; those
 of all blocks are summed (or their least is taken) range by range of the n-gram
 hashes, and each block gets the results of just its own n-grams back.  An n-gram
 that stands in a third of all documents travels once per block, not once per
-document.
+document.  The texts themselves travel compressed, each by itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: Bits of an n-gram key; the upper ones choose the range that sums it.
 KEY_BITS = 56
+#: Lower bytes of the steps between a block's keys that are as good as random.
+NOISE_BYTES = 4
 #: Text in a block, about, at most; a task holds the words of one block at a time.
 BLOCK_BYTES = 4 << 20
 #: Blocks for each shuffle partition at least, so that small inputs keep all tasks busy.
@@ -39,36 +41,64 @@ def to_keys(hashes: np.ndarray) -> np.ndarray:
     return hashes >> np.uint64(64 - KEY_BITS)
 
 
-def _squeeze(values: np.ndarray, width: int) -> bytes:
-    """64-bit values by byte position, compressed: the upper bytes of keys and figures hardly change."""
-    planes = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T.tobytes()
-    return len(values).to_bytes(8, "big") + pa.compress(planes, "zstd", asbytes=True)
+def _squeeze(data: bytes | pa.Buffer) -> bytes:
+    return len(data).to_bytes(8, "big") + pa.compress(data, "zstd", asbytes=True)
 
 
-def _stretch(data: bytes, width: int) -> np.ndarray:
-    size = int.from_bytes(data[:8], "big")
-    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd", asbytes=True), np.uint8).reshape(width, size)
-    out = np.zeros((size, 8), np.uint8)
-    out[:, 8 - width :] = planes.T
-    return out.view(">u8").ravel()
+def _stretch(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8], "big"), "zstd", asbytes=True)
+
+
+def _planes(values: np.ndarray, width: int) -> np.ndarray:
+    """The lower ``width`` bytes of 64-bit values, by position from the uppermost on."""
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].T
+
+
+def _joined(planes: np.ndarray) -> np.ndarray:
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, 8 - len(planes) :] = planes.T
+    return out.view(">u8").ravel().astype(np.uint64)
 
 
 def pack(keys: np.ndarray) -> bytes:
-    """Sorted keys in little space, by the steps from each to the next."""
-    return _squeeze(np.diff(keys, prepend=keys.dtype.type(0)), KEY_BITS // 8)
+    """Sorted keys in little space, by the steps from each to the next.
+
+    The lower bytes of steps are noise.  They are kept as they are, because next
+    to them the upper ones, which hardly change, would be compressed less.
+    """
+    planes = _planes(np.diff(keys, prepend=keys.dtype.type(0)), KEY_BITS // 8)
+    upper, lower = np.split(planes, [-NOISE_BYTES])
+    return len(keys).to_bytes(8, "big") + lower.tobytes() + pa.compress(upper.tobytes(), "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    return np.cumsum(_stretch(data, KEY_BITS // 8).astype(np.uint64), dtype=np.uint64)
+    size, rows = int.from_bytes(data[:8], "big"), KEY_BITS // 8 - NOISE_BYTES
+    lower = np.frombuffer(data, np.uint8, NOISE_BYTES * size, 8).reshape(NOISE_BYTES, size)
+    upper = pa.decompress(data[8 + NOISE_BYTES * size :], rows * size, "zstd", asbytes=True)
+    planes = np.concatenate([np.frombuffer(upper, np.uint8).reshape(rows, size), lower])
+    return np.cumsum(_joined(planes), dtype=np.uint64)
 
 
 def pack_figures(values: np.ndarray) -> bytes:
     """Figures (int64) in little space; most of them are small."""
-    return _squeeze(values.view(np.uint64), 8)
+    return _squeeze(_planes(values.view(np.uint64), 8).tobytes())
 
 
 def unpack_figures(data: bytes) -> np.ndarray:
-    return _stretch(data, 8).astype(np.uint64).view(np.int64)
+    return _joined(np.frombuffer(_stretch(data), np.uint8).reshape(8, -1)).view(np.int64)
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with every text compressed."""
+    for batch in batches:
+        texts = (t.as_buffer() for t in batch["text"].cast(pa.binary()))
+        packed = pa.array([None if t is None else _squeeze(t) for t in texts], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", packed)
+
+
+def unpack_texts(table: pa.Table) -> pa.Table:
+    texts = pa.array([None if t is None else _stretch(t) for t in table["text"].to_pylist()], pa.binary())
+    return table.set_column(table.schema.get_field_index("text"), "text", texts.view(pa.string()))
 
 
 def grouped(keys: np.ndarray, values: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -98,12 +128,14 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
     needed = -(-size // BLOCK_BYTES)
     ranges = max(parts, needed)
     block = F.pmod(F.xxhash64(*docs.columns), F.lit(max(parts * BLOCKS, needed))).cast("int")
-    blocks = docs.withColumn("block", block).repartition(parts, "block")
+    numbered = docs.withColumn("block", block)
+    packed = StructType([StructField("text", BinaryType()) if f.name == "text" else f for f in numbered.schema])
+    blocks = numbered.mapInArrow(pack_texts, packed).repartition(parts, "block")
     limits = (np.arange(1, ranges) * (2**KEY_BITS // ranges)).astype(np.uint64)
     combine = np.minimum if least else np.add
 
     def questions(table: pa.Table) -> pa.Table:
-        keys, values, _ = items(table)
+        keys, values, _ = items(unpack_texts(table))
         keys, values, _ = grouped(keys, values, combine)
         cuts = np.concatenate([[0], np.searchsorted(keys, limits), [len(keys)]])
         filled = np.flatnonzero(np.diff(cuts))
@@ -124,7 +156,7 @@ def with_corpus_figures(docs: DataFrame, items: Items, use: Use, schema: StructT
         return pa.table({"span": table["span"], "block": table["block"], "figures": pa.array(figures, pa.binary())})
 
     def results(table: pa.Table, told: pa.Table) -> pa.Table:
-        told = told.sort_by("span")
+        table, told = unpack_texts(table), told.sort_by("span")
         values = np.concatenate([np.empty(0, np.int64), *(unpack_figures(f.as_py()) for f in told["figures"])])
         keys, own, more = items(table)
         return use(table, more, values[grouped(keys, own, combine)[2]])

@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from growthkit.llm.lookup import pack, pack_figures, to_keys, unpack, unpack_figures, with_corpus_figures
+from growthkit.llm.lookup import (
+    KEY_BITS, pack, pack_figures, pack_texts, to_keys, unpack, unpack_figures, unpack_texts, with_corpus_figures,
+)
 from growthkit.llm.words import mix
 
 
@@ -37,3 +39,18 @@ def test_packed_keys_and_figures_come_back():
     figures = np.append(rng.integers(-5, 9, 4000), [2**62, -(2**62)])
     assert (unpack(pack(keys)) == keys).all() and (unpack_figures(pack_figures(figures)) == figures).all()
     assert len(unpack(pack(keys[:0]))) == 0
+
+
+def test_packed_keys_take_hardly_more_than_their_information():
+    keys = np.sort(to_keys(mix(np.arange(1_000_000, dtype=np.uint64))))
+    parts = np.array_split(keys, 150)
+    least = (np.log2(2**KEY_BITS / len(keys)) + np.log2(np.e)) / 8
+    assert sum(len(pack(part)) for part in parts) < 1.04 * least * len(keys)
+
+
+def test_packed_texts_come_back_and_are_smaller():
+    texts = ["the same words again and again, " * 40, None, "", "Größe 東京"]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text": texts, "lang": ["en", None, "de", "ja"]})
+    packed = pa.Table.from_batches(pack_texts(iter([batch, batch.slice(1, 2)])))
+    assert packed["text"].type == pa.binary() and len(packed["text"][0].as_py()) < len(texts[0]) / 10
+    assert unpack_texts(packed).to_pylist() == batch.to_pylist() + batch.to_pylist()[1:3]
