@@ -67,6 +67,34 @@ def test_matches_plain_counts(spark):
     assert phrases.collocations(docs.where("false")).collect() == []
 
 
+@pytest.mark.parametrize("first_limit, wider", [(1, 2), (1, 1000), (10_000, 2)])
+def test_result_does_not_depend_on_the_limits(spark, monkeypatch, first_limit, wider):
+    monkeypatch.setattr(phrases, "FIRST_LIMIT", first_limit)
+    monkeypatch.setattr(phrases, "WIDER", wider)
+    rng = random.Random(7)
+    weights = [1 / (i + 1) for i in range(60)]
+    rows = [(lang, " ".join(rng.choices([f"w{i}" for i in range(60)], weights, k=40))) for lang in ["en"] * 150 + ["fr"] * 20]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    want = plain_collocations(rows, 3, 12)
+    assert sorted(tuple(r) for r in phrases.collocations(docs, least=3, top=12).collect()) == want
+
+
+def test_phrases_of_common_words_are_counted_only_if_they_can_be_among_the_best(spark, monkeypatch):
+    counted = []
+
+    def saved(df, name, save=phrases.saved):
+        out = save(df, name)
+        if name == "phrases":
+            counted.append(out)
+        return out
+
+    monkeypatch.setattr(phrases, "saved", saved)
+    rows = [("en", "of the old and of the new. " * 100 + "new york, " * 5 + "hong kong, " * 4)]
+    got = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=4, top=1).collect()
+    assert [tuple(r) for r in got] == plain_collocations(rows, 4, 1)
+    assert [sorted(r.phrase for r in df.collect()) for df in counted] == [["hong kong", "new york"]]
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_whole_documents(spark, which):
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{data_dir(which)}/documents.parquet").select("lang", "text").collect()]
