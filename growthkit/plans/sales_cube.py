omni_sales_cube: count orders and buyers without repeating rows for each subtotal

Symptom: the sales cube spilled to disk on larger shops, because tasks held and shuffled up to 24 rows for each order and category.
Evidence: with 40 copies of the shop tables it spilled 376 MB to disk (11205 MB in memory) and used 561 CPU seconds; the repeated rows made up 203 of 230 MB shuffled on the small tables.
Fix: each order and buyer keeps one row per month, channel and category, and one of these rows is marked to count in each subtotal, so marks are summed instead of counting distinct values over repeated rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 533 s, shuffle 1.08 -> 0.95 GB, spill 0.81 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 973 -> 504 MB; at 6 GB of input CPU 5354 -> 1545 s, shuffle 5.89 -> 5.74 GB, spill 3.22 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 242 -> 25 s, peak JVM execution memory of a task 1913 -> 1040 MB; with hot keys, at 1 GB of input CPU 1015 -> 491 s, shuffle 0.97 -> 0.83 GB, spill 0.43 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 889 -> 470 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthkit.functions.dates import month_start
@@ -42,6 +42,26 @@ def sold_lines(
     return online.unionByName(store)
 
 
+def _marked(rows: DataFrame, who: list[str]) -> DataFrame:
+    """Adds ``first_0`` to ``first_7``: for each subtotal, 1 in one row of each ``who`` there and 0 in its others.
+
+    ``rows`` has one row for each ``who`` and combination of dimensions.  The
+    number in the name is the subtotal's ``grouping_id``.  Rows are sorted once
+    for each dimension that can come first, which serves all subtotals.
+    """
+    rows = rows.withColumn("first_0", F.lit(1))
+    for start in range(len(DIMENSIONS)):
+        order = DIMENSIONS[start:] + DIMENSIONS[:start]
+        sorted_rows = Window.partitionBy(*who).orderBy(*order)
+        first, marks = F.row_number().over(sorted_rows) == 1, {}
+        for kept, dimension in enumerate(order):
+            level = sum(4 >> DIMENSIONS.index(d) for d in order[kept:])
+            marks[f"first_{level}"] = first.cast("int")
+            first = first | ~F.lag(dimension).over(sorted_rows).eqNullSafe(F.col(dimension))
+        rows = rows.withColumns(marks)
+    return rows
+
+
 def sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, buyers, units and revenue for every combination of month, channel and category and every subtotal.
 
@@ -49,24 +69,42 @@ def sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     not in the catalog are left out.  An order is told by its channel and id; a
     buyer is one person in both channels.
 
-    Orders and buyers don't add up over the dimensions, so they are counted as
-    distinct values in each subtotal.  Lines are first summed per order and
-    category, which leaves the cube few rows to repeat, and distinct values are
-    spread over tasks by value, so the grand total is no hot spot.
+    Orders and buyers don't add up over the dimensions.  So each order and each
+    buyer gets one row for every combination it stands in, and for each subtotal
+    one of these rows is marked to count.  The marks do add up, so no row is
+    repeated for the subtotals.  However many lines an order or a buyer has, only
+    its combinations meet in one task.
     """
     catalog = products.select("product_id", F.col("product_category").alias("category"), "product_price")
-    per_order = (
-        lines.join(catalog, "product_id")
-        .groupBy(month_start(F.col("order_date")).alias("month"), "channel", "category", "order_id", "user_id")
-        .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("product_price")).alias("revenue"))
-        .withColumn("order", F.struct("channel", "order_id"))
+    sold = lines.join(catalog, "product_id").withColumn("month", month_start(F.col("order_date")))
+    is_order = F.col("kind") == "order"
+    who = ["kind", "within", "id"]
+    combinations = (
+        sold.withColumn("kind", F.explode(F.array(F.lit("order"), F.lit("buyer"))))
+        .where(is_order | F.col("user_id").isNotNull())
+        .withColumn("within", F.when(is_order, F.col("channel")))
+        .withColumn("id", F.when(is_order, F.col("order_id")).otherwise(F.col("user_id")))
+        .groupBy(*who, *DIMENSIONS)
+        .agg(
+            F.sum(F.when(is_order, F.col("quantity"))).alias("units"),
+            F.sum(F.when(is_order, F.col("quantity") * F.col("product_price"))).alias("revenue"),
+        )
     )
-    return per_order.cube(*DIMENSIONS).agg(
-        F.count_distinct("order").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
+    marks = [f"first_{level}" for level in range(8)]
+    summed = _marked(combinations, who).groupBy("kind", *DIMENSIONS).agg(*[F.sum(c).alias(c) for c in [*marks, "units", "revenue"]])
+
+    def counted(kind: str) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(c))), F.lit(0)) for c in marks])
+
+    cube = summed.cube(*DIMENSIONS).agg(
+        F.grouping_id().cast("int").alias("level"),
+        counted("order").alias("orders"),
+        counted("buyer").alias("buyers"),
         F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL_TYPE).alias("revenue"),
-    ).where(F.col("orders") > 0)
+    )
+    at_level = [F.col(c)[F.col("level")].alias(c) for c in ("orders", "buyers")]
+    return cube.select(*DIMENSIONS, *at_level, "units", "revenue").where(F.col("orders") > 0)
 
 
 def sales_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:

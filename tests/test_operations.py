@@ -1,6 +1,7 @@
 """Sales cube, order checks, delivery backlog, repeat purchases, attribution and page paths."""
 
 import datetime as dt
+import itertools
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from growthkit.plans import backlog, order_checks, outcomes, propensity, sales_cube, web_paths
 from growthkit.plans.omni import PAID_STATUS
 from growthkit.sources.tables import read_table
-from tests.conftest import assert_matches_sql, data_dir, rows_of_spark, table
+from tests.conftest import assert_matches_sql, assert_same_rows, data_dir, rows_of_spark, table
 
 D = dt.date
 CASES = [
@@ -40,6 +41,32 @@ def test_sales_cube_counts_each_line_once_and_people_over_both_channels(spark):
     assert nothing.collect() == []
 
 
+def test_sales_cube_counts_orders_and_buyers_once_in_each_subtotal(spark):
+    """Orders over several months, equal ids in both channels, NULL in every column, and no repeated rows before lines are summed."""
+    months = [D(2025, 1, 5), D(2025, 2, 5), None]
+    lines = [("online" if i % 3 else "offline", i % 7 or None, i % 5 or None, months[i * i % 11 % 3], i % 4, i % 6 or None) for i in range(60)]
+    lines += lines[:9]
+    goods = {0: ("Tea", Decimal("1.50")), 1: ("Tea", None), 2: (None, Decimal("2.00"))}
+    products = table(spark, "products", [{"product_id": p, "product_category": c, "product_price": m} for p, (c, m) in goods.items()])
+    columns = "channel string, order_id long, user_id long, order_date date, product_id long, quantity int"
+    cube = sales_cube.sales_cube(spark.createDataFrame(lines, columns), products)
+
+    want = []
+    for kept in itertools.product([True, False], repeat=3):
+        groups = {}
+        for channel, order, user, day, product, quantity in lines:
+            if product in goods:
+                category, price = goods[product]
+                key = tuple(v if k else None for v, k in zip((day and day.replace(day=1), channel, category), kept))
+                orders, buyers, money = groups.setdefault(key, (set(), set(), []))
+                orders.add((channel, order))
+                buyers.update({user} - {None})
+                money.append((quantity or 0, (quantity or 0) * (price or 0)))
+        want += [(*key, len(o), len(b), sum(q for q, _ in m), float(sum(r for _, r in m))) for key, (o, b, m) in groups.items()]
+    assert_same_rows(rows_of_spark(cube), want)
+    assert cube._jdf.queryExecution().optimizedPlan().toString().count("Expand ") == 1
+
+
 def test_order_checks_count_repeated_rows(spark):
     orders = [
         {"order_id": 1, "user_id": 7, "order_date": D(2025, 1, 1), "shipment_date": D(2025, 1, 3), "delivery_date": D(2025, 1, 2)},
