op11_embedding_neighbours: let queries read the sorted lists together

Symptom: exact vector search used far more CPU than its arithmetic needs, nearly all of it in Python.
Evidence: 1485 CPU seconds per input GB, 1225 of the seconds measured per GB in Python workers; each query copied the lists of a block and gathered and scored nearly all of its vectors alone.
Fix: 32 queries at a time read the lists of a block, and what turns up is scored for all that still read in one matrix product. The rule for stopping early is the same for each query.
Effect: at 0.6 GB of input CPU 163 -> 256 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3568 -> 624 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 68 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 0.6 GB of input CPU 260 -> 138 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,7 +5,8 @@ dimension, sorted by that component.  A query reads all lists from their good
 ends at the same pace, and computes the whole score of every vector that turns
 up.  Any vector not yet met scores at most the sum of what the lists show at that
 depth, so the search of a block stops once this bound is below the k-th best
-score so far, which earlier blocks have raised.
+score so far, which earlier blocks have raised.  Some queries read the lists
+together, so that the scores of what turns up come from one matrix product.
 
 The bound falls fast when few dimensions decide a query.  For vectors spread
 evenly in all directions it hardly does, and most of a block is read; the answer
@@ -24,8 +25,10 @@ from pyspark.sql import functions as F
 from growthkit.llm.storage import saved
 from growthkit.sources.tables import read_table
 
-#: Vectors in a block, and queries that are searched together, about.
+#: Vectors in a block, and queries that are sent together, about.
 BLOCK, QUERIES = 4096, 512
+#: Queries that read the lists together.
+TOGETHER = 32
 #: Doubles hold all whole numbers below this.
 EXACT = 2**53
 
@@ -42,32 +45,53 @@ class SortedLists:
 
     def search(self, query_id: int, query: np.ndarray, k: int, least: int | None) -> list[tuple[int, int]]:
         """The best k (score, id) by score and then smaller id, leaving out scores below ``least`` and the query itself."""
-        vectors = self.as_doubles
-        if self.largest * int(np.abs(query).max(initial=0)) * len(query) >= EXACT:
-            vectors, query = self.vectors.astype(object), query.astype(object)
-        size, dimensions = len(self.ids), np.arange(len(query))
-        lists = np.where((query >= 0)[:, None], self.rising[:, ::-1], self.rising)
-        met, best = self.ids == query_id, []
+        known = np.array([-np.inf if least is None else least], object)
+        _, ids, scores, _ = self.search_together(np.array([query_id]), query[None, :], k, known)
+        return [(int(s), int(i)) for s, i in zip(scores, ids, strict=True)]
+
+    def search_together(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``search`` finds for each of several queries, which read the lists together.
+
+        A vector that turns up for one query is scored for all that still read,
+        in one matrix product.  Returns the query's position, id and score of each
+        vector found, best first for each query, and ``least`` as raised by them.
+        """
+        vectors, number = self.as_doubles, np.float64
+        if self.largest * int(np.abs(queries).max(initial=0)) * queries.shape[1] >= EXACT:
+            vectors, number = self.vectors.astype(object), object
+        queries, least = queries.astype(number), least.astype(number)
+        size, dimensions = len(self.ids), np.arange(queries.shape[1])
+        falling = self.rising[:, ::-1]
+        scores = np.full((size, len(queries)), -np.inf, number)
+        best = np.full((k, len(queries)), -np.inf, number)
+        met, reading = np.zeros(size, bool), np.arange(len(queries))
         depth, step = 0, k
-        while depth < size:
+        while depth < size and len(reading):
             end = min(depth + step, size)
+            asked = queries[reading]
             here = np.zeros(size, bool)
-            here[lists[:, depth:end]] = True
+            here[falling[(asked >= 0).any(axis=0), depth:end]] = True
+            here[self.rising[(asked < 0).any(axis=0), depth:end]] = True
             new = np.flatnonzero(here & ~met)
             met |= here
-            scores = vectors[new] @ query
-            if len(new) > k:
-                top = np.partition(scores, -k)[-k]
-                new, scores = new[scores >= top], scores[scores >= top]
-            best += [(int(s), int(i)) for s, i in zip(scores, self.ids[new], strict=True) if least is None or s >= least]
-            best = sorted(best, key=lambda found: (-found[0], found[1]))[:k]
-            if len(best) == k:
-                least = best[-1][0]
-            bound = (self.vectors[lists[:, end - 1], dimensions].astype(query.dtype) * query).sum()
-            if least is not None and bound < least:
-                break
+            found = vectors[new] @ asked.T
+            found[self.ids[new][:, None] == query_ids[reading]] = -np.inf
+            scores[np.ix_(new, reading)] = found
+            best[:, reading] = np.partition(np.vstack([best[:, reading], found]), -k, axis=0)[-k:]
+            least[reading] = np.maximum(least[reading], best[:, reading].min(axis=0))
+            high = self.vectors[falling[:, end - 1], dimensions].astype(number)
+            low = self.vectors[self.rising[:, end - 1], dimensions].astype(number)
+            bound = np.maximum(asked, 0) @ high + np.minimum(asked, 0) @ low
+            reading = reading[bound >= least[reading]]
             depth, step = end, 2 * step
-        return best
+        place, query = np.nonzero((scores >= least) & (scores > -np.inf))
+        order = np.argsort(-scores[place, query], kind="stable")
+        order = order[np.argsort(query[order], kind="stable")]
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        place, query = place[order[rank < k]], query[order[rank < k]]
+        return query, self.ids[place], scores[place, query], least
 
 
 def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
@@ -119,16 +143,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                     continue
                 if block[0] != row["ids"]:
                     block = row["ids"], SortedLists(*_unpacked(row["ids"], row["vectors"]))
-                out = []
-                for query_id, query in zip(*_unpacked(row["asked_ids"], row["asked"]), strict=True):
-                    best = block[1].search(query_id, query, k, kth.get(query_id))
-                    if len(best) == k:
-                        kth[query_id] = best[-1][0]
-                    out += [(query_id, i, score) for score, i in best]
-                ids, found, scores = zip(*out, strict=True) if out else ((), (), ())
-                yield pa.RecordBatch.from_pydict(
-                    {"query_id": pa.array(ids, pa.int64()), "vec_id": pa.array(found, pa.int64()), "score": pa.array(scores, pa.int64())}
-                )
+                asked_ids, asked = _unpacked(row["asked_ids"], row["asked"])
+                # The few queries with large numbers, which take longer, stay among themselves.
+                order = np.argsort(np.abs(asked).max(axis=1), kind="stable")
+                for some in np.split(order, range(TOGETHER, len(order), TOGETHER)):
+                    ids = asked_ids[some]
+                    least = np.array([kth.get(i, -np.inf) for i in ids.tolist()], object)
+                    query, found, scores, least = block[1].search_together(ids, asked[some], k, least)
+                    kth.update(zip(ids.tolist(), least.tolist(), strict=True))
+                    yield pa.RecordBatch.from_pydict({"query_id": ids[query], "vec_id": found, "score": scores.astype(np.int64)})
 
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = lists.repartition(parts).crossJoin(asked).mapInArrow(search, "query_id long, vec_id long, score long")

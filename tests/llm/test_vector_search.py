@@ -49,6 +49,35 @@ def test_search_stops_when_no_other_vector_can_be_better():
     assert sum(scored) < 1000
 
 
+@pytest.mark.parametrize("largest", [3, 2**29])
+def test_queries_that_read_together_find_what_each_finds_alone(largest):
+    """Many equal scores, queries with and without a known score, and numbers that doubles can't hold."""
+    rng = np.random.default_rng(2)
+    vectors = rng.integers(-3, 4, (300, 4))
+    vectors[7] = largest
+    lists = SortedLists(rng.permutation(300), vectors)
+    ids, queries = lists.ids[:20], lists.vectors[:20]
+    known = [None if i % 2 else 5 for i in range(20)]
+    products = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            products.append(len(self))
+            return np.asarray(self) @ other
+
+    lists.as_doubles = lists.as_doubles.view(Counted)
+    least = np.array([-np.inf if x is None else x for x in known], object)
+    query, found, scores, raised = lists.search_together(ids, queries, 5, least)
+    if largest == 3:
+        assert sum(products) <= 300
+    for i in range(20):
+        every = sorted((-sum(a * b for a, b in zip(queries[i].tolist(), v, strict=True)), j) for j, v in zip(lists.ids.tolist(), lists.vectors.tolist(), strict=True) if j != ids[i])
+        want = [(-s, j) for s, j in every if known[i] is None or -s >= known[i]][:5]
+        assert [(int(s), int(j)) for s, j in zip(scores[query == i], found[query == i], strict=True)] == want
+        assert lists.search(ids[i], queries[i], 5, known[i]) == want
+        assert raised[i] == (want[-1][0] if len(want) == 5 else known[i])
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_neighbours_of_embeddings(spark, which):
     from tests.conftest import data_dir
