omni_sales_cube: sum lines per order before orders and buyers are split

Symptom: the sales cube still spilled while it read lines, because each line was held twice there, once for its order and once for its buyer.
Evidence: with 40 copies of the shop tables and partitions of 8 MB, 31 MB were spilled to disk, all in that step, whose largest task held 194 MB.
Fix: lines are summed per order and category first, and only the sums are split into a row for the order and one for the buyer.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1250 -> 533 s, shuffle 1.08 -> 0.95 GB, spill 0.81 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 64 -> 16 s, peak JVM execution memory of a task 973 -> 504 MB; at 6 GB of input CPU 5354 -> 1545 s, shuffle 5.89 -> 5.74 GB, spill 3.22 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 242 -> 25 s, peak JVM execution memory of a task 1913 -> 1040 MB; with hot keys, at 1 GB of input CPU 1015 -> 491 s, shuffle 0.97 -> 0.83 GB, spill 0.43 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 57 -> 15 s, peak JVM execution memory of a task 889 -> 470 MB.

@@ -69,37 +69,37 @@ def sales_cube(lines: DataFrame, products: DataFrame) -> DataFrame:
     not in the catalog are left out.  An order is told by its channel and id; a
     buyer is one person in both channels.
 
-    Orders and buyers don't add up over the dimensions.  So each order and each
-    buyer gets one row for every combination it stands in, and for each subtotal
-    one of these rows is marked to count.  The marks do add up, so no row is
-    repeated for the subtotals.  However many lines an order or a buyer has, only
-    its combinations meet in one task.
+    Orders and buyers don't add up over the dimensions.  So lines are first summed
+    per order and category; then each order and each buyer gets one row for every
+    combination it stands in, and for each subtotal one of these rows is marked to
+    count.  The marks do add up, so no row is repeated for the subtotals.  However
+    many lines an order or a buyer has, only its combinations meet in one task.
     """
     catalog = products.select("product_id", F.col("product_category").alias("category"), "product_price")
-    sold = lines.join(catalog, "product_id").withColumn("month", month_start(F.col("order_date")))
-    is_order = F.col("kind") == "order"
-    who = ["kind", "within", "id"]
+    per_order = (
+        lines.join(catalog, "product_id")
+        .groupBy(month_start(F.col("order_date")).alias("month"), "channel", "category", "order_id", "user_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("product_price")).alias("revenue"))
+    )
+    is_order = F.col("is_order")
     combinations = (
-        sold.withColumn("kind", F.explode(F.array(F.lit("order"), F.lit("buyer"))))
+        per_order.withColumn("is_order", F.explode(F.array(F.lit(True), F.lit(False))))
         .where(is_order | F.col("user_id").isNotNull())
-        .withColumn("within", F.when(is_order, F.col("channel")))
         .withColumn("id", F.when(is_order, F.col("order_id")).otherwise(F.col("user_id")))
-        .groupBy(*who, *DIMENSIONS)
-        .agg(
-            F.sum(F.when(is_order, F.col("quantity"))).alias("units"),
-            F.sum(F.when(is_order, F.col("quantity") * F.col("product_price"))).alias("revenue"),
-        )
+        .groupBy("is_order", "id", *DIMENSIONS)
+        .agg(F.sum(F.when(is_order, F.col("units"))).alias("units"), F.sum(F.when(is_order, F.col("revenue"))).alias("revenue"))
     )
     marks = [f"first_{level}" for level in range(8)]
-    summed = _marked(combinations, who).groupBy("kind", *DIMENSIONS).agg(*[F.sum(c).alias(c) for c in [*marks, "units", "revenue"]])
+    marked = _marked(combinations.withColumn("within", F.when(is_order, F.col("channel"))), ["is_order", "within", "id"])
+    summed = marked.groupBy("is_order", *DIMENSIONS).agg(*[F.sum(c).alias(c) for c in [*marks, "units", "revenue"]])
 
-    def counted(kind: str) -> Column:
-        return F.array(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(c))), F.lit(0)) for c in marks])
+    def counted(these: Column) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.when(these, F.col(c))), F.lit(0)) for c in marks])
 
     cube = summed.cube(*DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("level"),
-        counted("order").alias("orders"),
-        counted("buyer").alias("buyers"),
+        counted(is_order).alias("orders"),
+        counted(~is_order).alias("buyers"),
         F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(TOTAL_TYPE).alias("revenue"),
     )
